@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
@@ -13,14 +15,21 @@ from touchline.sources.schemas import TABLES
 ROUND = 6
 
 
-def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    rows = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+    return cols, _sorted(rows)
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
 def _norm(v):
@@ -35,8 +44,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v))
     try:
         if pd.isna(v):
             return None
@@ -45,13 +56,6 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
-
-
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
     cols = sdf.columns
     rows = [tuple(_norm(v) for v in r) for r in sdf.collect()]
@@ -60,9 +64,8 @@ def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
 
 def assert_same(sdf, sql: str, data_dir: str, tol: float = 1e-6):
     cols, got = spark_rows(sdf)
-    exp_df = duck_frame(sql, data_dir)
-    assert list(exp_df.columns) == cols, (list(exp_df.columns), cols)
-    exp = rows_of(exp_df, cols)
+    exp_cols, exp = duck_rows(sql, data_dir)
+    assert exp_cols == cols, (exp_cols, cols)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     bad = []
     for g, e in zip(got, exp):

@@ -23,10 +23,14 @@ labelled AS (
              WHEN 0.36e0 * stamina + 0.56e0 * passing_accuracy - 8.7e0 * nearby_defenders
                   - 0.23e0 * distance_goal - 0.055e0 * match_minute
                   + 1.5e0 * sqrt(-2e0 * ln(u1)) * cos(2e0 * pi() * u2) >= 35e0 THEN 1 ELSE 0 END AS pass_success,
-        least(0.96e0, greatest(0.02e0, 1e0 / (1e0 + exp(-(2.5e0 + 0.015e0 * stamina + 0.011e0 * passing_accuracy
-              - 0.11e0 * distance_goal - 0.48e0 * nearby_defenders - 0.004e0 * match_minute))))) AS goal_probability,
-        least(0.98e0, greatest(0.02e0, 1e0 - stamina / 100e0 + match_minute / 132e0
-              + 0.04e0 * nearby_defenders + distance_goal / 500e0)) AS fatigue_risk
+        CASE WHEN stamina IS NULL OR distance_goal IS NULL OR nearby_defenders IS NULL
+                  OR passing_accuracy IS NULL OR match_minute IS NULL THEN NULL
+             ELSE least(0.96e0, greatest(0.02e0, 1e0 / (1e0 + exp(-(2.5e0 + 0.015e0 * stamina + 0.011e0 * passing_accuracy
+              - 0.11e0 * distance_goal - 0.48e0 * nearby_defenders - 0.004e0 * match_minute))))) END AS goal_probability,
+        CASE WHEN stamina IS NULL OR distance_goal IS NULL OR nearby_defenders IS NULL OR match_minute IS NULL
+             THEN NULL
+             ELSE least(0.98e0, greatest(0.02e0, 1e0 - stamina / 100e0 + match_minute / 132e0
+              + 0.04e0 * nearby_defenders + distance_goal / 500e0)) END AS fatigue_risk
     FROM draws
 )
 {body}
