@@ -26,14 +26,17 @@ def strip_ws(c):
 
 
 def _earliest_by(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the smallest ``order_col``.
+    """One whole row per key: the smallest ``order_col``.
 
-    ``min_by`` keeps a fixed-width aggregation buffer, so this stays a hash
-    aggregate with map-side combining.
+    Ties go to the most complete row (fewest nulls, column by column), then
+    the smallest values, so the choice never depends on file order and
+    columns of different rows are never mixed.
     """
     rest = [c for c in df.columns if c not in key and c != order_col]
-    aggs = [F.min_by(c, order_col).alias(c) for c in rest] + [F.min(order_col).alias(order_col)]
-    return df.groupBy(*key).agg(*aggs).select(*df.columns)
+    ranked = [F.col(order_col)] + [F.col(c).isNull().alias(f"_n_{c}") for c in rest] + [F.col(c) for c in rest]
+    best = F.min(F.struct(*ranked)).alias("_b")
+    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_b.{c}").alias(c) for c in rest + [order_col]]
+                                             ).select(*df.columns)
 
 
 def unique_tracking(tracking: DataFrame, by_frame: bool = True) -> DataFrame:
