@@ -63,3 +63,19 @@ def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Col
         d = d.withColumn(name, F.col(f"_in_{name}") + F.col(f"_o_{name}"))
     drop = ["_chunk"] + [f"_{p}_{n}" for n in sums for p in ("v", "in", "o")]
     return d.drop(*drop)
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                  chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: the latest non-null ``value`` at or before each row by ``order`` within ``keys``."""
+    d = df.withColumn("_chunk", chunk_of(F.col(order), chunk_size))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(inner))
+    # One row per chunk (rows without a value included): the chunk's last non-null value, carried onwards.
+    last = (d.groupBy(*keys, "_chunk")
+            .agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last")))
+    carried = last.withColumn("_carry", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
+    d = d.join(carried.select(*keys, "_chunk", "_carry"), [*keys, "_chunk"], "left")
+    return d.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_chunk", "_in", "_carry")
