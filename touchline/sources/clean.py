@@ -99,6 +99,15 @@ def unique_lineups(lineups: DataFrame) -> DataFrame:
             .select(*PLAYER_KEY, "b.roster_order", "b.role", "b.home_x", "b.home_y", "b.passing_accuracy"))
 
 
+def latest_setup_versions(setup: DataFrame) -> DataFrame:
+    """Alias of the winning-version rule, for merging batches of setup rows."""
+    return _latest_setup(setup)
+
+
+def valid_setup():
+    return _valid_setup()
+
+
 def _latest_setup(setup: DataFrame) -> DataFrame:
     """The winning version per (match_id, team): latest updated_ts, then larger target, then larger quota.
 
