@@ -9,7 +9,7 @@ long AS (
 ),
 binned AS (
     SELECT source, feature, CAST(least(9, greatest(0, floor((v - lo) / (hi - lo) * 10e0))) AS INTEGER) AS bin
-    FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND source IN ('live', 'generated')
+    FROM long WHERE v IS NOT NULL AND NOT isnan(CAST(CAST(v AS VARCHAR) AS DOUBLE)) AND source IN ('live', 'generated')
 ),
 totals AS (
     SELECT f.feature,

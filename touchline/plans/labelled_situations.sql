@@ -1,12 +1,13 @@
+-- NaN tests cast through text: DuckDB may fold isnan() to false from Parquet statistics that leave NaN out.
 -- Distinct situations with NaN features turned to null and the three formula labels (seed 7).
 -- Shared by the oracle queries over situations; the using query goes at the marker at the end.
 WITH sit AS (
     SELECT DISTINCT ON (situation_id)
         situation_id, source,
-        CASE WHEN isnan(stamina) THEN NULL ELSE stamina END AS stamina,
-        CASE WHEN isnan(distance_goal) THEN NULL ELSE distance_goal END AS distance_goal,
+        CASE WHEN isnan(CAST(CAST(stamina AS VARCHAR) AS DOUBLE)) THEN NULL ELSE stamina END AS stamina,
+        CASE WHEN isnan(CAST(CAST(distance_goal AS VARCHAR) AS DOUBLE)) THEN NULL ELSE distance_goal END AS distance_goal,
         nearby_defenders,
-        CASE WHEN isnan(passing_accuracy) THEN NULL ELSE passing_accuracy END AS passing_accuracy,
+        CASE WHEN isnan(CAST(CAST(passing_accuracy AS VARCHAR) AS DOUBLE)) THEN NULL ELSE passing_accuracy END AS passing_accuracy,
         match_minute
     FROM situations
 ),

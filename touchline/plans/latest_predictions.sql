@@ -2,9 +2,9 @@
 -- with: labelled_situations
 , preds AS (
     SELECT situation_id, model_id,
-        CASE WHEN isnan(pred_pass_success) THEN NULL ELSE pred_pass_success END AS pred_pass_success,
-        CASE WHEN isnan(pred_goal_probability) THEN NULL ELSE pred_goal_probability END AS pred_goal_probability,
-        CASE WHEN isnan(pred_fatigue_risk) THEN NULL ELSE pred_fatigue_risk END AS pred_fatigue_risk
+        CASE WHEN isnan(CAST(CAST(pred_pass_success AS VARCHAR) AS DOUBLE)) THEN NULL ELSE pred_pass_success END AS pred_pass_success,
+        CASE WHEN isnan(CAST(CAST(pred_goal_probability AS VARCHAR) AS DOUBLE)) THEN NULL ELSE pred_goal_probability END AS pred_goal_probability,
+        CASE WHEN isnan(CAST(CAST(pred_fatigue_risk AS VARCHAR) AS DOUBLE)) THEN NULL ELSE pred_fatigue_risk END AS pred_fatigue_risk
     FROM (
         SELECT *, row_number() OVER (PARTITION BY situation_id, model_id
                                      ORDER BY scored_ts DESC, pred_pass_success ASC NULLS LAST) AS rn

@@ -6,7 +6,7 @@
     FROM placed
 ),
 ledger AS (
-    SELECT *, CASE WHEN stamina IS NULL OR isnan(stamina) THEN 100e0 ELSE least(100e0, greatest(0e0, stamina)) END
+    SELECT *, CASE WHEN stamina IS NULL OR isnan(CAST(CAST(stamina AS VARCHAR) AS DOUBLE)) THEN 100e0 ELSE least(100e0, greatest(0e0, stamina)) END
               AS v
     FROM ordered WHERE k = 1
     UNION ALL
