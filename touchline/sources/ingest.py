@@ -67,11 +67,14 @@ def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     kept, bad = resolve(candidates)
+    # Both sides are materialised before either stored table is touched: they are computed from
+    # the stored partitions that the writes below replace.
     kept = kept.checkpoint(eager=True)
+    if quarantine_path is not None:
+        bad = bad.checkpoint(eager=True)
     _overwrite_partitions(kept, table_path, partition_by)
     out_bad = None
     if quarantine_path is not None:
-        bad = bad.checkpoint(eager=True)
         _overwrite_partitions(bad, quarantine_path, partition_by)
         out_bad = spark.read.schema(bad.schema).parquet(quarantine_path).select(*bad.columns)
     return spark.read.schema(kept.schema).parquet(table_path).select(*kept.columns), out_bad
