@@ -1,7 +1,7 @@
 """The worked event log: counters, readiness, statistics, finish and quota conversions."""
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from touchline.operators import events as evx
 from touchline.plans import event_jobs, ingest_jobs
@@ -91,4 +91,3 @@ def test_counters_survive_chunk_borders(spark, tmp_path):
     assert q_big == q_small
     s_small = evx.running_score(ev.select("match_id", "seq", "team", "event_type"), chunk_size=3)
     assert [r["score_a"] for r in s_small.orderBy("seq").collect()] == [0, 0, 0, 0, 1, 1, 1, 1, 1, 1, 1]
-    assert F is not None
