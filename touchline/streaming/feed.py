@@ -70,9 +70,12 @@ def run_available(start) -> None:
         raise q.exception()
 
 
-def run_to_end(spark: SparkSession, start, schema: StructType, marker_dir: str, time_cols: list[str]) -> None:
-    """Process what has arrived, close the feed, and process again so all waiting state is released."""
+def run_to_end(spark: SparkSession, start, schema: StructType, marker_dir: str, time_cols: list[str],
+               close: bool = True) -> None:
+    """Process what has arrived; with ``close``, end the feed and process again so all waiting state is released."""
     run_available(start)
+    if not close:
+        return
     # The first marker moves the watermark; state is evicted in the batch after that, which the
     # second marker provides (an available-now run need not schedule a batch without new data).
     for _ in range(2):

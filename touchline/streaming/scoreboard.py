@@ -17,6 +17,7 @@ from __future__ import annotations
 import pickle
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,7 @@ BOARD = T.StructType([T.StructField(n, t) for n, t in (
     ("passes_per_goal", T.IntegerType()), ("goals", T.LongType()), ("passes", T.LongType()),
     ("shots", T.LongType()), ("wide", T.LongType()), ("turnovers", T.LongType()), ("finished", T.BooleanType()),
     ("finish_seq", T.LongType()))])
+_WITH_BATCH = T.StructType(BOARD.fields + [T.StructField("batch", T.IntegerType())])
 _STATE = T.StructType([T.StructField("blob", T.BinaryType())])
 _COUNTS = ("goals", "passes", "shots", "wide", "turnovers", "counter")
 
@@ -162,7 +164,11 @@ def scoreboard_updates(events: DataFrame, rules: DataFrame) -> DataFrame:
 
 def current_board(spark: SparkSession, out_dir: str, setup: DataFrame) -> DataFrame:
     """The live table: each side's latest board row; sides known only from setup rows show zeros."""
-    updates = spark.read.option("basePath", f"{out_dir}/updates").parquet(f"{out_dir}/updates/batch=*")
+    try:
+        updates = (spark.read.schema(_WITH_BATCH).option("basePath", f"{out_dir}/updates")
+                   .parquet(f"{out_dir}/updates/batch=*"))
+    except AnalysisException:
+        updates = spark.createDataFrame([], _WITH_BATCH)
     latest = (updates.withColumn("_r", F.row_number().over(
         Window.partitionBy("match_id", "team").orderBy(F.col("batch").desc())))
         .filter(F.col("_r") == 1).select(*BOARD.fieldNames()))
@@ -171,8 +177,9 @@ def current_board(spark: SparkSession, out_dir: str, setup: DataFrame) -> DataFr
     return latest.unionByName(idle.select(*BOARD.fieldNames()))
 
 
-def run_scoreboard(spark: SparkSession, source: str, setup: DataFrame, out_dir: str) -> DataFrame:
-    events = open_feed(spark, source, MATCH_EVENTS, f"{out_dir}/end_of_feed")
+def run_scoreboard(spark: SparkSession, source: str, setup: DataFrame, out_dir: str, close: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    events = open_feed(spark, source, MATCH_EVENTS, f"{out_dir}/end_of_feed", max_files_per_trigger)
     rules = match_rules(setup)
     updates = scoreboard_updates(events, rules)
 
@@ -183,7 +190,7 @@ def run_scoreboard(spark: SparkSession, source: str, setup: DataFrame, out_dir:
         return (updates.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
 
-    run_to_end(spark, start, MATCH_EVENTS, f"{out_dir}/end_of_feed", ["ts", "received_ts"])
+    run_to_end(spark, start, MATCH_EVENTS, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close)
     return current_board(spark, out_dir, setup)
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import pickle
 
+from pyspark.errors import AnalysisException
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +43,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """An append-only table written per batch, without its batch column."""
-    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*").select(*schema.fieldNames())
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, suffix: str = "") -> DataFrame:
+    """An append-only table written per batch, without its batch column (empty before the first output)."""
+    try:
+        return (spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*{suffix}")
+                .select(*schema.fieldNames()))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 # ---- ingest ------------------------------------------------------------------------------------------
@@ -62,9 +68,10 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return agg.select(*[F.col(c) if c in KEY or c == "ts" else F.col(f"_b.{c}").alias(c) for c in TRACKING_COLS])
 
 
-def run_stream_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def run_stream_ingest(spark: SparkSession, source: str, out_dir: str, close: bool = True,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` into ``out_dir``/feed, one folder per batch holding kind=clean and kind=quarantine."""
-    stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed")
+    stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
     rows = first_deliveries(stream)
     kind = F.when(placed(F.col("x"), F.col("y")), F.lit("clean")).otherwise(F.lit("quarantine"))
     feed_path = f"{out_dir}/feed"
@@ -78,14 +85,13 @@ def run_stream_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFra
         return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
                 .trigger(availableNow=True).start())
 
-    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"])
+    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close)
     return ingested(spark, out_dir, "clean")
 
 
 def ingested(spark: SparkSession, out_dir: str, kind: str = "clean") -> DataFrame:
     """The clean tracking rows (or the quarantine) appended by the ingest stream."""
-    return (spark.read.schema(TRACKING).option("basePath", f"{out_dir}/feed")
-            .parquet(f"{out_dir}/feed/batch=*/kind={kind}").select(*TRACKING_COLS))
+    return read_batches(spark, f"{out_dir}/feed", TRACKING, f"/kind={kind}")
 
 
 def stream_ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,15 +132,16 @@ def pressure_alerts(stream: DataFrame, radius: float = pitch.PRESSURE_RADIUS, th
     return out.filter(F.col("nearby_defenders") >= threshold)
 
 
-def run_pressure_alerts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed")
+def run_pressure_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
     alerts = pressure_alerts(stream)
 
     def start():
         return (alerts.writeStream.foreachBatch(lambda b, i: _write_batch(b, f"{out_dir}/alerts", i))
                 .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
 
-    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"])
+    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close)
     return read_batches(spark, f"{out_dir}/alerts", ALERT)
 
 
@@ -215,15 +222,16 @@ def fatigue_alerts_stream(stream: DataFrame) -> DataFrame:
         _player_state, FATIGUE, _PLAYER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def run_fatigue_alerts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed")
+def run_fatigue_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = True,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
     alerts = fatigue_alerts_stream(stream)
 
     def start():
         return (alerts.writeStream.foreachBatch(lambda b, i: _write_batch(b, f"{out_dir}/alerts", i))
                 .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
 
-    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"])
+    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close)
     return read_batches(spark, f"{out_dir}/alerts", FATIGUE)
 
 
