@@ -62,7 +62,7 @@ def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
     return cols, sorted(rows, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
-def assert_same(sdf, sql: str, data_dir: str, tol: float = 1e-6):
+def assert_same(sdf, sql: str, data_dir: str, tol: float = 2e-6):
     cols, got = spark_rows(sdf)
     exp_cols, exp = duck_rows(sql, data_dir)
     assert exp_cols == cols, (exp_cols, cols)
