@@ -54,6 +54,8 @@ def test_decisions_follow_spells_and_interval(spark, tmp_path):
 
 def test_decision_recommendations_score_build_situations(spark, sf001, tmp_path):
     rec = match_situation_jobs.decision_recommendations(spark, sf001, out_dir=str(tmp_path / "rec"))
+    spells = match_situation_jobs.possession_spells(spark, sf001)
+    assert spells.agg(F.sum("decisions")).collect()[0][0] == rec.count()
     sits = tracking_jobs.build_situations(spark, sf001)
     keys = ["match_id", "frame_id", "team", "number"]
     joined = rec.join(sits, keys).collect()

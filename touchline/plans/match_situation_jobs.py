@@ -91,14 +91,12 @@ def pass_chance_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("chance").alias("mean_chance"))
 
 
-def decision_rows(placed: DataFrame, interval: float = pitch.DECISION_INTERVAL) -> DataFrame:
-    """Carrier rows at which a decision is taken: each possession spell's first row, then the first row
-    at or after every further ``interval`` seconds of the spell.
+def carrier_spells(placed: DataFrame) -> DataFrame:
+    """Carrier rows with the start of their possession spell (``spell_frame``, ``spell_start``).
 
-    A spell is a run of a match's consecutive frames in which the same player
-    has the ball. Consecutive frames come from a chunked previous-frame scan,
-    spell starts are carried forward per player by a chunked scan, so a long
-    match never lands in a single task.
+    A spell is a run of a match's consecutive frames (among the frames
+    present) in which the same player has the ball. ``prev_elapsed`` is the
+    player's time in the previous frame when the spell continues, else null.
     """
     frame_list = placed.select(*clean.FRAME_KEY).distinct()
     prev_frame = with_previous(frame_list, ["match_id"], "frame_id", ["frame_id"]).select(
@@ -109,13 +107,43 @@ def decision_rows(placed: DataFrame, interval: float = pitch.DECISION_INTERVAL)
     before = carriers.select("match_id", F.col("frame_id").alias("prev_frame_id"), "team", "number",
                              F.col("elapsed").alias("prev_elapsed"))
     c = c.join(before, ["match_id", "prev_frame_id", "team", "number"], "left")
-    c = c.withColumn("_start", F.when(F.col("prev_elapsed").isNull(), F.col("elapsed")))
-    c = carry_forward(c, clean.PLAYER_KEY, "frame_id", "_start", "spell_start")
+    start = F.when(F.col("prev_elapsed").isNull(), F.struct(F.col("frame_id").alias("frame"),
+                                                             F.col("elapsed").alias("elapsed")))
+    c = carry_forward(c.withColumn("_start", start), clean.PLAYER_KEY, "frame_id", "_start", "_spell")
+    return (c.withColumn("spell_frame", F.col("_spell.frame")).withColumn("spell_start", F.col("_spell.elapsed"))
+            .drop("_start", "_spell"))
+
+
+def possession_spells(spark: SparkSession, data_dir: str, interval: float = pitch.DECISION_INTERVAL) -> DataFrame:
+    """One row per possession spell: who held the ball, from which frame to which, for how long, and how
+    many decision moments (every ``interval`` seconds from the spell's start) it contained."""
+    placed = clean.placed_tracking(Tables(spark, data_dir).tracking)
+    c = _with_decisions(carrier_spells(placed), interval)
+    return (c.groupBy("match_id", "team", "number", F.col("spell_frame").alias("start_frame"))
+            .agg(F.max("frame_id").alias("end_frame"), F.min("elapsed").alias("start_elapsed"),
+                 F.max("elapsed").alias("end_elapsed"), F.count(F.lit(1)).alias("frames"),
+                 F.count_if("decision").alias("decisions"))
+            .withColumn("seconds", F.col("end_elapsed") - F.col("start_elapsed")))
+
+
+def _with_decisions(c: DataFrame, interval: float) -> DataFrame:
     step = F.lit(float(interval))
     ticks = F.floor((F.col("elapsed") - F.col("spell_start")) / step)
     prev_ticks = F.floor((F.col("prev_elapsed") - F.col("spell_start")) / step)
-    decide = F.col("prev_elapsed").isNull() | (ticks > prev_ticks)
-    return c.filter(decide).select(*clean.TRACKING_KEY)
+    return c.withColumn("decision", F.col("prev_elapsed").isNull() | (ticks > prev_ticks))
+
+
+def decision_rows(placed: DataFrame, interval: float = pitch.DECISION_INTERVAL) -> DataFrame:
+    """Carrier rows at which a decision is taken: each possession spell's first row, then the first row
+    at or after every further ``interval`` seconds of the spell.
+
+    A spell is a run of a match's consecutive frames in which the same player
+    has the ball. Consecutive frames come from a chunked previous-frame scan,
+    spell starts are carried forward per player by a chunked scan, so a long
+    match never lands in a single task.
+    """
+    c = _with_decisions(carrier_spells(placed), interval)
+    return c.filter(F.col("decision")).select(*clean.TRACKING_KEY)
 
 
 def recommendations(tracking: DataFrame, lineups: DataFrame, setup: DataFrame, net) -> DataFrame:
