@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import shared_dir
+
 Resolve = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
@@ -54,6 +56,7 @@ def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None
     Returns the stored table and quarantine, read back.
     """
     spark = incoming.sparkSession
+    shared_dir(spark)  # checkpoints below go to the cluster's shared folder
     schema = incoming.schema
     touched = incoming.select(*partition_by).distinct()
     parts = [incoming]
