@@ -99,3 +99,14 @@ def test_largest_remainder_quotas():
     assert largest_remainder_quotas({1: 782, 0: 818}, 320) == {1: 156, 0: 164}
     # equal fractional parts: the smaller label gets the extra row
     assert largest_remainder_quotas({0: 5, 1: 5}, 5) == {0: 3, 1: 2}
+
+
+def test_generated_situations_are_seeded_and_in_range(spark):
+    a = dataset.generate_situations(spark, 2000).toPandas()
+    b = dataset.generate_situations(spark.createDataFrame([], "x int").sparkSession, 2000).toPandas()
+    assert a.equals(b)
+    for f, (lo, hi) in fx.TRAINING_RANGES.items():
+        assert a[f].min() == lo and a[f].max() == hi
+    assert 0.3 < a["pass_success"].mean() < 0.7
+    first = a.set_index("situation_id").loc[0]
+    assert first["stamina"] == 35 + int(__import__("hashlib").md5(b"7:stamina:0").hexdigest()[:8], 16) % 66

@@ -25,6 +25,24 @@ def with_labels(df: DataFrame, seed: int = 7, noise_sd: float = fx.NOISE_SD) ->
             .withColumn("fatigue_risk", fx.fatigue_risk(s, g, d, m)))
 
 
+def generate_situations(spark, rows: int, seed: int = 7, id_offset: int = 0) -> DataFrame:
+    """A seeded table of ``rows`` training situations with the five features drawn uniformly as integers
+    from their training ranges, labelled by the formulas.
+
+    Each value is ``low + h(feature, id) % (high - low + 1)``, a hash of the
+    seed, the feature name and the row id, so the table is the same whatever
+    the partitioning and ``spark.range`` spreads it over the cluster.
+    """
+    from ..functions.hashing import seeded_hash
+    ids = spark.range(id_offset, id_offset + rows).select(F.col("id").alias("situation_id"))
+    cols = [F.col("situation_id")]
+    for f in FEATURES:
+        lo, hi = (int(v) for v in TRAINING_RANGES[f])
+        v = F.lit(lo) + F.pmod(seeded_hash(f, F.col("situation_id"), seed), F.lit(hi - lo + 1))
+        cols.append((v.cast("int") if f in ("nearby_defenders", "match_minute") else v.cast("double")).alias(f))
+    return with_labels(ids.select(*cols), seed).select("situation_id", *FEATURES, *LABELS)
+
+
 def labelled_situations(situations: DataFrame, seed: int = 7) -> DataFrame:
     """Every distinct situation with cleaned features and the three labels."""
     return with_labels(clean.clean_features(clean.unique_situations(situations)), seed)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import formulas as fx
-from ..functions.formulas import FEATURES
 from ..functions.strategy import recommend_strategy
 from ..operators import dataset
 from ..operators.quantiles import approx_quantiles

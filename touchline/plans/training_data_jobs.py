@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.formulas import FEATURES
 from ..operators import dataset, scaler, splits
 from ..session import run_dir
 from ..sources import clean

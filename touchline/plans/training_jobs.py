@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import json
-import math
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import metrics, scaler, splits
-from ..operators.network import MODEL_ROWS, add_predictions, is_complete
+from ..operators.network import add_predictions, is_complete
 from ..operators.training import TrainParams, prepare, train
 from ..session import run_dir
 from ..sources.model_store import save_model
@@ -86,7 +82,7 @@ def train_network(spark: SparkSession, data_dir: str, model_id: str | None = Non
                   params: TrainParams | None = None, out_dir: str | None = None) -> DataFrame:
     """Fit the network and return it as parameter rows (network and scaler) under a new model_id."""
     run, out = _run(spark, data_dir, out_dir, params)
-    mid = model_id or f"press-net-{uuid.uuid4().hex[:8]}"
+    mid = model_id or f"press-net-seed{run.params.seed}"
     save_model(spark, run.network, mid, f"{out}/model")
     return run.network.to_rows(spark, mid)
 
@@ -102,8 +98,8 @@ def train_match_model(spark: SparkSession, data_dir: str, params: TrainParams |
                       out_dir: str | None = None, model_id: str | None = None) -> DataFrame:
     """Train on the labelled generated situations; store data set, model and run metrics; return the run row."""
     run, out = _run(spark, data_dir, out_dir, params)
-    run_id = f"run-{uuid.uuid4().hex[:12]}"
-    mid = model_id or f"press-net-{run_id[4:12]}"
+    mid = model_id or f"press-net-seed{run.params.seed}"
+    run_id = f"run-{mid}-{run.params.epochs}e"
     save_model(spark, run.network, mid, f"{out}/model")
     m = run.metrics(spark, run_id)
     m.coalesce(1).write.mode("overwrite").json(f"{out}/metrics_json")
