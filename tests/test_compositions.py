@@ -80,3 +80,17 @@ def test_approx_quantiles_respect_the_rank_bound(spark, odd):
         for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
             ranks = np.nonzero(vals == r[name])[0]
             assert len(ranks) and min(abs(k + 1 - p * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_stamina_quantiles_respect_the_rank_bound(spark, sf001):
+    got = {r["match_minute"]: r for r in tracking_jobs.stamina_quantiles_by_minute(spark, sf001).collect()}
+    t = Tables(spark, sf001)
+    placed = clean.placed_tracking(t.tracking, by_frame=False).filter(~F.isnan("stamina"))
+    from touchline.operators import tracking as tk
+    rows = tk.with_match_minute(placed.select("match_id", "team", "elapsed", "stamina"), t.match_setup).toPandas()
+    for minute, r in got.items():
+        vals = np.sort(rows.loc[rows["match_minute"] == minute, "stamina"].dropna().to_numpy(float))
+        assert r["rows"] == len(vals)
+        for name, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+            ranks = np.nonzero(vals == r[name])[0]
+            assert len(ranks) and min(abs(k + 1 - p * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
