@@ -113,10 +113,6 @@ def _board_rows(match_id, c, rules, teams_seen):
     return rows
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
 def _update(key, pdfs, state):
     st = pickle.loads(state.get[0]) if state.exists else None
     rows = None if state.hasTimedOut else pd.concat(list(pdfs), ignore_index=True)
@@ -130,7 +126,7 @@ def _update(key, pdfs, state):
             if last is not None and seq <= last:
                 continue  # already counted: a re-send of a committed event
             cur = st["pending"].get(seq)
-            rec = (_ms(r.received_ts), _ms(r.ts), r.team, r.event_type)
+            rec = (int(r.arrival_ms), int(r.event_ms), r.team, r.event_type)
             if cur is None or rec[0] < cur[0]:
                 st["pending"][seq] = rec
             st["teams"].add(r.team)
@@ -158,6 +154,9 @@ def scoreboard_updates(events: DataFrame, rules: DataFrame) -> DataFrame:
     ev = real_rows(events.withWatermark("ts", LATENESS), "ts")
     ev = ev.withColumn("event_type", clean.normalised_event_type()).filter(F.col("event_type").isin(*pitch.EVENT_TYPES))
     ev = ev.join(rules, "match_id", "left")
+    # Epoch milliseconds computed on the JVM, so the session time zone plays no part in the state logic.
+    ev = (ev.withColumn("event_ms", F.floor(F.unix_micros("ts") / F.lit(1000)).cast("long"))
+          .withColumn("arrival_ms", F.floor(F.unix_micros("received_ts") / F.lit(1000)).cast("long")))
     return ev.groupBy("match_id").applyInPandasWithState(_update, BOARD, _STATE, "update",
                                                          GroupStateTimeout.EventTimeTimeout)
 

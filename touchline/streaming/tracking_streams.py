@@ -35,10 +35,6 @@ TRACKING_COLS = [f.name for f in TRACKING.fields]
 KEY = ["match_id", "frame_id", "team", "number"]
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -183,17 +179,22 @@ def advance_ledger(led: dict, rows: pd.DataFrame):
     return alert
 
 
+def _epoch_ms(c: str):
+    """Milliseconds since the epoch, computed on the JVM so the session time zone plays no part."""
+    return F.floor(F.unix_micros(F.col(c)) / F.lit(1000)).cast("long")
+
+
 def _player_state(key, pdfs, state):
     led = pickle.loads(state.get[0]) if state.exists else {"value": None, "last": None, "alerted": False,
                                                            "pending": None}
     if not state.hasTimedOut:
-        new = pd.concat(list(pdfs), ignore_index=True)[TRACKING_COLS]
+        new = pd.concat(list(pdfs), ignore_index=True)[TRACKING_COLS + ["_ts_ms"]]
         led["pending"] = new if led["pending"] is None else pd.concat([led["pending"], new], ignore_index=True)
     pending = led["pending"]
     watermark = state.getCurrentWatermarkMs()
     out = []
     if pending is not None and len(pending):
-        ts_ms = pending["ts"].map(_ms)
+        ts_ms = pending["_ts_ms"]
         final = pending[(ts_ms < watermark).to_numpy()]
         rest = pending[(ts_ms >= watermark).to_numpy()]
         if len(final):
@@ -210,14 +211,14 @@ def _player_state(key, pdfs, state):
                 out.append(alert)
         led["pending"] = rest if len(rest) else None
     if led["pending"] is not None:
-        state.setTimeoutTimestamp(max(watermark, _ms(led["pending"]["ts"].max())) + 1)
+        state.setTimeoutTimestamp(max(watermark, int(led["pending"]["_ts_ms"].max())) + 1)
     state.update((pickle.dumps(led),))
     if out:
         yield pd.DataFrame(out, columns=FATIGUE.fieldNames())
 
 
 def fatigue_alerts_stream(stream: DataFrame) -> DataFrame:
-    s = real_rows(stream.withWatermark("ts", LATENESS), "ts")
+    s = real_rows(stream.withWatermark("ts", LATENESS), "ts").withColumn("_ts_ms", _epoch_ms("ts"))
     return s.groupBy("match_id", "team", "number").applyInPandasWithState(
         _player_state, FATIGUE, _PLAYER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
