@@ -42,7 +42,7 @@ def lineup_row(match_id, team, number, order, role="Striker", acc=80.0):
     return (match_id, team, number, order, role, 0.0, 0.0, acc)
 
 
-# The reference line-up: ten players, home positions and passing accuracy.
+# A standard line-up: ten players with roster order, home position and passing accuracy.
 HOME = [
     (0, "A", 7, "Winger", 180, 190, 83), (1, "A", 9, "Striker", 255, 340, 78), (2, "A", 10, "Playmaker", 205, 485, 92),
     (3, "A", 5, "Midfielder", 380, 275, 74), (4, "A", 4, "Defender", 175, 545, 70),
