@@ -133,3 +133,10 @@ def test_load_or_train_reuses_a_complete_model(spark, sf001, tmp_path):
     r2 = training_jobs.load_or_train_model(spark, sf001, model_id="press-net-new", params=TrainParams(epochs=2),
                                            out_dir=str(tmp_path / "lt2")).collect()[0]
     assert (r2["source"], r2["param_rows"]) == ("trained", 3053)
+
+
+def test_training_on_several_shards_still_learns(spark, sf001, tmp_path):
+    """Parameter averaging over four shards keeps the model useful (a weaker bar than one shard)."""
+    p = TrainParams(rows_per_shard=150, epochs=20)
+    run = training_jobs.train_match_model(spark, sf001, params=p, out_dir=str(tmp_path / "shards")).collect()[0]
+    assert run["pass_accuracy"] >= 0.85 and run["test_mae"] <= 0.12

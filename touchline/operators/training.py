@@ -44,6 +44,7 @@ class TrainParams:
     beta2: float = 0.999
     epsilon: float = 1e-7
     rows_per_shard: int = 50000
+    max_shards: int = 256  # bounds what reaches the driver per epoch: one weight record per shard
 
 
 @dataclass
@@ -139,10 +140,16 @@ def _frame(batches) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def prepare(rows: DataFrame, stats, seed: int, rows_per_shard: int) -> tuple[DataFrame, int]:
-    """Scaled features x0..x4, targets y0..y2, split tag and shard number for every training row."""
+def prepare(rows: DataFrame, stats, seed: int, rows_per_shard: int,
+            max_shards: int = 256) -> tuple[DataFrame, int]:
+    """Scaled features x0..x4, targets y0..y2, split tag and shard number for every training row.
+
+    The shard count grows with the rows (one per ``rows_per_shard``) up to
+    ``max_shards``; beyond that shards grow instead, so the weights sent to
+    the driver each epoch stay bounded whatever the data volume.
+    """
     n = rows.count()
-    shards = max(1, n // max(1, rows_per_shard))
+    shards = max(1, min(max_shards, n // max(1, rows_per_shard)))
     cols = [F.col("situation_id"), F.col("split")]
     for i, (f, _, mean, scale) in enumerate(stats):
         cols.append(((F.col(f).cast("double") - F.lit(mean)) / F.lit(scale)).alias(f"x{i}"))

@@ -37,7 +37,7 @@ class TrainedRun:
         self.stats = scaler.fit_scaler(train_rows)
         val = splits.validation_split(train_rows, "situation_id", 0.2, params.seed)
         fit_rows = write_table(val, f"{out_dir}/fit_validation")
-        prepared, shards = prepare(fit_rows, self.stats, params.seed, params.rows_per_shard)
+        prepared, shards = prepare(fit_rows, self.stats, params.seed, params.rows_per_shard, params.max_shards)
         prepared = write_table(prepared, f"{out_dir}/prepared")
         self.result = train(prepared, shards, self.stats, params)
         self.split = split
