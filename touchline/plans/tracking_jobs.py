@@ -159,3 +159,14 @@ def stamina_quantiles_by_minute(spark: SparkSession, data_dir: str, accuracy: in
     placed = placed.filter(F.col("stamina").isNotNull() & ~F.isnan("stamina"))
     rows = tk.with_match_minute(placed, t.match_setup)
     return approx_quantiles(rows, ["match_minute"], "stamina", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, accuracy)
+
+
+def pressure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match, side and match minute: carrier rows, mean and peak defenders around the carrier, and rows
+    under high pressure (three or more defenders), to chart pressure over a match."""
+    sit = build_situations(spark, data_dir)
+    return sit.groupBy("match_id", "team", "match_minute").agg(
+        F.count(F.lit(1)).alias("carrier_rows"),
+        F.avg("nearby_defenders").alias("avg_defenders"),
+        F.max("nearby_defenders").alias("max_defenders"),
+        F.count_if(F.col("nearby_defenders") >= 3).alias("high_pressure_rows"))
