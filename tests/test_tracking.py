@@ -135,3 +135,16 @@ def test_duplicate_carriers_and_unknown_players(spark, tmp_path):
     sits = tracking_jobs.build_situations(spark, folder).collect()
     assert sorted((r["team"], r["number"]) for r in sits) == [("A", 9), ("B", 99)]
     assert [r["passing_accuracy"] for r in sits if r["number"] == 99] == [None]
+
+
+def test_next_event_across_time_chunks(spark):
+    rows = spark.createDataFrame([(1, "A", 0.0, "r0"), (1, "A", 10.0, "r1"), (1, "A", 10.5, "r2"),
+                                  (1, "A", 50.0, "r3"), (1, "B", 1.0, "r4")],
+                                 "match_id long, team string, elapsed double, tag string")
+    events = spark.createDataFrame([(1, "A", 10.0, 7, "carry"), (1, "A", 10.0, 6, "pass_completed"),
+                                    (1, "A", 44.0, 9, "shot_wide"), (1, "B", 0.5, 1, "carry")],
+                                   "match_id long, team string, elapsed double, seq long, event_type string")
+    for width in (3600.0, 3.0, 0.25):
+        got = {r["tag"]: (r["next"]["seq"] if r["next"] else None)
+               for r in tk.next_event_at_or_after(rows, events, ["match_id", "team"], width).collect()}
+        assert got == {"r0": 6, "r1": 6, "r2": 9, "r3": None, "r4": None}, width

@@ -230,3 +230,38 @@ def latest_row_at_or_before(events: DataFrame, rows: DataFrame, chunk_seconds: f
     matched = hits.select("match_id", "seq",
                           F.coalesce(F.col("_hit.frame_id"), F.col("_carry.frame_id")).alias("frame_id"))
     return events.join(matched, clean.EVENT_KEY, "left")
+
+
+def next_event_at_or_after(rows: DataFrame, events: DataFrame, keys: list[str],
+                           chunk_seconds: float = 3600.0) -> DataFrame:
+    """For each row of ``rows`` (keys, elapsed, plus any columns), the first event of ``events``
+    (keys, elapsed, seq, ...) with the same keys at or after the row's elapsed; events at the row's time
+    count as after it, and ties go to the smaller seq. Adds struct column ``next`` (null when none).
+
+    Rows and events of one key are merged into time chunks and scanned backwards
+    with a bounded window; a chunk with no later event of its own takes the
+    first event of the nearest later chunk from a one-row-per-chunk summary.
+    """
+    ev_fields = [c for c in events.columns if c not in keys]
+    ev = events.select(*keys, F.col("elapsed").alias("_t"), F.lit(0).alias("_kind"),
+                       F.col("seq").alias("_seq"), F.struct(*ev_fields).alias("_ev"))
+    rw = rows.withColumn("_row_id", F.monotonically_increasing_id())
+    rk = rw.select(*keys, F.col("elapsed").alias("_t"), F.lit(1).alias("_kind"),
+                   F.lit(None).cast("long").alias("_seq"), F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"),
+                   "_row_id")
+    both = (ev.withColumn("_row_id", F.lit(None).cast("long")).unionByName(rk)
+            .withColumn("_chunk", F.floor(F.col("_t") / F.lit(float(chunk_seconds))).cast("long")))
+    # Backwards in time; at equal times events come first (so they count as "at or after"), smaller seq last.
+    back = (Window.partitionBy(*keys, "_chunk")
+            .orderBy(F.col("_t").desc(), F.col("_kind").asc(), F.col("_seq").desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = Window.partitionBy(*keys, "_chunk").orderBy(F.col("_t").desc(), F.col("_kind").asc(),
+                                                           F.col("_seq").desc())
+    both = (both.withColumn("_hit", F.last("_ev", ignorenulls=True).over(back))
+            .withColumn("_is_end", F.lead(F.lit(1)).over(ordered).isNull()))
+    ends = both.filter(F.col("_is_end")).select(*keys, "_chunk", F.col("_hit").alias("_first"))
+    carried = ends.withColumn("_carry", F.last("_first", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)))
+    hits = both.filter(F.col("_kind") == 1).join(carried.select(*keys, "_chunk", "_carry"), [*keys, "_chunk"], "left")
+    found = hits.select("_row_id", F.coalesce(F.col("_hit"), F.col("_carry")).alias("next"))
+    return rw.join(found, "_row_id", "left").drop("_row_id")

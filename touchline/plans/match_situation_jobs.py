@@ -163,3 +163,36 @@ def decision_recommendations(spark: SparkSession, data_dir: str, model_id: str =
     rec = recommendations(t.tracking, t.lineups, t.match_setup, net)
     path = out_dir or f"{run_dir(spark, 'recommendations')}/recommendations"
     return write_table(rec, path)
+
+
+def advised_action(strategy):
+    """The kind of action a recommendation asks for: a shot, a carry, or (for the four passing styles) a pass."""
+    return (F.when(strategy == "Shoot", F.lit("shot"))
+            .when(strategy == "Carry ball into space", F.lit("carry"))
+            .when(strategy.isNotNull(), F.lit("pass")))
+
+
+def action_of(event_type):
+    return (F.when(event_type.isin(*pitch.SHOT_TYPES), F.lit("shot"))
+            .when(event_type == "carry", F.lit("carry"))
+            .when(event_type.isin("pass_completed", "pass_intercepted"), F.lit("pass")))
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Each decision moment's advice next to what the side did next: the first accepted event of the same
+    match and side at or after the decision time, its action kind, and whether it was the advised kind."""
+    t = Tables(spark, data_dir)
+    net = load_network(t.model_params, model_id)
+    rec = recommendations(t.tracking, t.lineups, t.match_setup, net)
+    placed = clean.placed_tracking(t.tracking).select(*clean.TRACKING_KEY, "elapsed")
+    rec = rec.join(placed, clean.TRACKING_KEY, "left")
+    ev = clean.accepted_events(t.match_events).select("match_id", "team", "elapsed", "seq", "number", "event_type")
+    out = tk.next_event_at_or_after(rec.select(*clean.TRACKING_KEY, "elapsed", "recommended_strategy"), ev,
+                                    ["match_id", "team"])
+    nxt = F.col("next")
+    return out.select(*clean.TRACKING_KEY, "recommended_strategy",
+                      advised_action(F.col("recommended_strategy")).alias("advised_action"),
+                      nxt["seq"].alias("next_seq"), nxt["number"].alias("next_number"),
+                      nxt["event_type"].alias("next_event_type"),
+                      action_of(nxt["event_type"]).alias("next_action"),
+                      (advised_action(F.col("recommended_strategy")) == action_of(nxt["event_type"])).alias("followed"))
