@@ -83,7 +83,7 @@ def match_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The per-side match report, written as a table partitioned by match and read back."""
     ev, setup = _events(spark, data_dir)
     path = out_dir or f"{run_dir(spark, 'match_report')}/match_report"
-    return write_table(report(ev, setup), path)
+    return write_table(report(ev, setup), path, partition_by=["match_id"])
 
 
 def match_minute(spark: SparkSession, data_dir: str) -> DataFrame:

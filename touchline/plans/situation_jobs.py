@@ -10,6 +10,8 @@ from ..functions.strategy import recommend_strategy
 from ..operators import dataset
 from ..operators.quantiles import approx_quantiles
 from ..sources import clean
+from ..session import run_dir
+from ..sources.sinks import write_table
 from ..sources.tables import Tables
 
 
@@ -60,10 +62,16 @@ def strategy_by_pressure(spark: SparkSession, data_dir: str, seed: int = 7) -> D
             .agg(F.count(F.lit(1)).alias("situations")))
 
 
-def validate_situations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid flag and first failing reason per distinct situation."""
-    v = dataset.validity(Tables(spark, data_dir).situations)
-    return v.select("situation_id", "source", "valid", "reason")
+def validate_situations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split distinct situations into a clean situations table and a quarantine with the first failing
+    reason, both written under ``out_dir``; returns (situation_id, source, valid, reason) of every row."""
+    sit = Tables(spark, data_dir).situations
+    v = dataset.validity(sit)
+    out = out_dir or run_dir(spark, "validated")
+    clean_rows = write_table(v.filter(F.col("valid")).drop("reason", "valid"), f"{out}/situations")
+    bad_rows = write_table(v.filter(~F.col("valid")).drop("valid"), f"{out}/situations_quarantine")
+    good = clean_rows.select("situation_id", "source", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    return good.unionByName(bad_rows.select("situation_id", "source", F.lit(False).alias("valid"), "reason"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
