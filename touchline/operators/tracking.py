@@ -200,30 +200,35 @@ def _chunk_entries(summaries: DataFrame) -> DataFrame:
 
 # ---- as-of matching of events to tracking ----------------------------------------------------------
 
-def latest_row_at_or_before(events: DataFrame, rows: DataFrame, chunk_seconds: float = 3600.0) -> DataFrame:
+def latest_row_at_or_before(events: DataFrame, rows: DataFrame, chunk_seconds: float = 60.0) -> DataFrame:
     """For each event (match_id, seq, team, number, elapsed), the actor's row with the largest elapsed <= the event's.
 
     Rows at the event's time count as before it; among rows with equal elapsed
-    the larger frame_id wins. Events and rows of one player are merged into
-    time chunks; inside a chunk a bounded window carries the latest row
-    forward, and a chunk without an earlier row takes the last row of the
-    nearest earlier chunk. Returns events with ``frame_id`` (null when none).
+    the larger frame_id wins. Each player's rows are cut into time chunks:
+    only chunks that hold events are merged with them and scanned by a
+    bounded window, while every chunk contributes one "latest row" summary
+    (a map-side combined aggregate) that a chunk without an earlier row of
+    its own takes from the nearest earlier chunk. Tracking outnumbers events
+    by far, so most rows are only aggregated, never sorted. Returns events
+    with ``frame_id`` (null when none).
     """
+    width = F.lit(float(chunk_seconds))
     ev = events.filter(F.col("number").isNotNull()).select(
         *clean.PLAYER_KEY, "elapsed", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("frame_id"),
-        F.col("seq"))
-    tr = rows.select(*clean.PLAYER_KEY, "elapsed", F.lit(0).alias("_kind"), "frame_id",
-                     F.lit(None).cast("long").alias("seq"))
-    both = ev.unionByName(tr).withColumn("_chunk", F.floor(F.col("elapsed") / F.lit(float(chunk_seconds))).cast("long"))
+        F.col("seq")).withColumn("_chunk", F.floor(F.col("elapsed") / width).cast("long"))
+    tr = (rows.select(*clean.PLAYER_KEY, "elapsed", F.lit(0).alias("_kind"), "frame_id",
+                      F.lit(None).cast("long").alias("seq"))
+          .withColumn("_chunk", F.floor(F.col("elapsed") / width).cast("long")))
+    ev_chunks = ev.select(*clean.PLAYER_KEY, "_chunk").distinct()
+    near = tr.join(ev_chunks, [*clean.PLAYER_KEY, "_chunk"], "left_semi")
+    both = ev.unionByName(near)
     rec = F.when(F.col("_kind") == 0, F.struct("elapsed", "frame_id"))
     inner = (Window.partitionBy(*clean.PLAYER_KEY, "_chunk").orderBy("elapsed", "_kind", "frame_id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = both.withColumn("_hit", F.last(rec, ignorenulls=True).over(inner))
-    last = (both.filter(F.col("_kind") == 0)
-            .groupBy(*clean.PLAYER_KEY, "_chunk").agg(F.max(F.struct("elapsed", "frame_id")).alias("_last")))
-    hits = both.filter(F.col("_kind") == 1)
+    hits = both.withColumn("_hit", F.last(rec, ignorenulls=True).over(inner)).filter(F.col("_kind") == 1)
+    last = tr.groupBy(*clean.PLAYER_KEY, "_chunk").agg(F.max(F.struct("elapsed", "frame_id")).alias("_last"))
     # One row per (player, chunk) holding rows or events; carry the latest earlier chunk's last row forward.
-    chunks = last.join(hits.select(*clean.PLAYER_KEY, "_chunk").distinct(), [*clean.PLAYER_KEY, "_chunk"], "full")
+    chunks = last.join(ev_chunks, [*clean.PLAYER_KEY, "_chunk"], "full")
     carried = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(
         Window.partitionBy(*clean.PLAYER_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
     hits = hits.join(carried.select(*clean.PLAYER_KEY, "_chunk", "_carry"), [*clean.PLAYER_KEY, "_chunk"], "left")
