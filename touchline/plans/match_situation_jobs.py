@@ -146,13 +146,15 @@ def decision_rows(placed: DataFrame, interval: float = pitch.DECISION_INTERVAL)
     return c.filter(F.col("decision")).select(*clean.TRACKING_KEY)
 
 
-def recommendations(tracking: DataFrame, lineups: DataFrame, setup: DataFrame, net) -> DataFrame:
+def recommendations(tracking: DataFrame, lineups: DataFrame, setup: DataFrame, net,
+                    keep_elapsed: bool = False) -> DataFrame:
     placed = clean.placed_tracking(tracking)
     decisions = decision_rows(placed)
     feats = tk.player_features(_only_frames(placed, decisions), lineups, setup)
-    rows = decisions.join(feats.select(*clean.TRACKING_KEY, *FEATURES), clean.TRACKING_KEY, "inner")
+    rows = decisions.join(feats.select(*clean.TRACKING_KEY, "elapsed", *FEATURES), clean.TRACKING_KEY, "inner")
     scored = add_predictions(rows, net)
-    return scored.select(*clean.TRACKING_KEY, *FEATURES, *OUTPUTS, "recommended_strategy")
+    extra = ["elapsed"] if keep_elapsed else []
+    return scored.select(*clean.TRACKING_KEY, *extra, *FEATURES, *OUTPUTS, "recommended_strategy")
 
 
 def decision_recommendations(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
@@ -183,9 +185,7 @@ def recommendation_outcomes(spark: SparkSession, data_dir: str, model_id: str =
     match and side at or after the decision time, its action kind, and whether it was the advised kind."""
     t = Tables(spark, data_dir)
     net = load_network(t.model_params, model_id)
-    rec = recommendations(t.tracking, t.lineups, t.match_setup, net)
-    placed = clean.placed_tracking(t.tracking).select(*clean.TRACKING_KEY, "elapsed")
-    rec = rec.join(placed, clean.TRACKING_KEY, "left")
+    rec = recommendations(t.tracking, t.lineups, t.match_setup, net, keep_elapsed=True)
     ev = clean.accepted_events(t.match_events).select("match_id", "team", "elapsed", "seq", "number", "event_type")
     out = tk.next_event_at_or_after(rec.select(*clean.TRACKING_KEY, "elapsed", "recommended_strategy"), ev,
                                     ["match_id", "team"])
