@@ -33,7 +33,10 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return None
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key)
@@ -45,26 +48,28 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 
 
 def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None, resolve: Resolve,
-               partition_by: list[str]) -> tuple[DataFrame, DataFrame | None]:
+               partition_by: list[str] | None) -> tuple[DataFrame, DataFrame | None]:
     """Merge ``incoming`` raw rows into the table and quarantine at the given paths.
 
     ``resolve`` maps all candidate rows (incoming plus stored rows of the same
     partitions) to (kept rows, quarantined rows). The merged partitions are
     checkpointed to the shared checkpoint folder before they overwrite the
     stored ones, so a lost executor never sees half-replaced inputs.
+    With ``partition_by`` None the whole table is resolved again and
+    replaced, for small tables where a key may leave the table entirely.
     Returns the stored table and quarantine, read back.
     """
     spark = incoming.sparkSession
     shared_dir(spark)  # checkpoints below go to the cluster's shared folder
     schema = incoming.schema
-    touched = incoming.select(*partition_by).distinct()
+    touched = incoming.select(*partition_by).distinct() if partition_by else None
     parts = [incoming]
     for path in (table_path, quarantine_path):
         if path is None:
             continue
         stored = read_stored(spark, path, schema)
         if stored is not None:
-            parts.append(stored.join(touched, partition_by, "left_semi"))
+            parts.append(stored.join(touched, partition_by, "left_semi") if partition_by else stored)
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
