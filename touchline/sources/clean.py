@@ -58,10 +58,6 @@ def placed_tracking(tracking: DataFrame, by_frame: bool = True) -> DataFrame:
     return t.filter(placed(F.col("x"), F.col("y")))
 
 
-def unplaced_tracking(tracking: DataFrame, by_frame: bool = True) -> DataFrame:
-    t = unique_tracking(tracking, by_frame)
-    return t.filter(~placed(F.col("x"), F.col("y")))
-
 
 def normalised_event_type(c="event_type"):
     return F.lower(strip_ws(F.col(c) if isinstance(c, str) else c))
@@ -77,10 +73,6 @@ def accepted_events(events: DataFrame) -> DataFrame:
     return _earliest_by(ev, EVENT_KEY, "received_ts")
 
 
-def rejected_events(events: DataFrame) -> DataFrame:
-    """Raw rows whose action is not one of the six known ones, unchanged."""
-    return events.filter(~F.coalesce(normalised_event_type().isin(*pitch.EVENT_TYPES), F.lit(False)))
-
 
 def normalised_role(c="role"):
     """Canonical role spelling, or 'Unknown' for empty, null or unrecognised text."""
@@ -131,10 +123,6 @@ def current_setup(setup: DataFrame) -> DataFrame:
             .select(*SETUP_KEY, "target_score", "passes_per_goal", "match_seconds", "kickoff_ts", "updated_ts"))
 
 
-def quarantined_setup(setup: DataFrame) -> DataFrame:
-    """Winning setup rows that break the rules (target null or negative, quota below 1)."""
-    return _latest_setup(setup).filter(~_valid_setup())
-
 
 def clock_lengths(setup: DataFrame) -> DataFrame:
     """Per (match_id, team), match_seconds of the latest setup row, valid or not (may be null)."""
