@@ -74,11 +74,17 @@ def per_player(frame_rows: DataFrame) -> DataFrame:
 
 
 def nearby_defenders(frame_rows: DataFrame, radius: float = pitch.PRESSURE_RADIUS) -> DataFrame:
-    """Opponents within ``radius`` (inclusive) of every player in every frame; zeros kept."""
-    pp = per_player(frame_rows)
-    p = F.col("p")
-    return pp.select(*clean.FRAME_KEY, p["team"].alias("team"), p["number"].alias("number"),
-                     count_within(F.col("players"), p["x"], p["y"], p["team"], radius).alias("nearby_defenders"))
+    """Opponents within ``radius`` (inclusive) of every player in every frame; zeros kept.
+
+    Counts are computed inside the frame row and only the small per-player
+    results are exploded, so the frame array is never copied per player.
+    """
+    players = F.col("players")
+    counted = F.transform(players, lambda p: F.struct(
+        p["team"].alias("team"), p["number"].alias("number"),
+        count_within(players, p["x"], p["y"], p["team"], radius).alias("nearby_defenders")))
+    out = frame_rows.select(*clean.FRAME_KEY, F.explode(counted).alias("r"))
+    return out.select(*clean.FRAME_KEY, "r.team", "r.number", "r.nearby_defenders")
 
 
 def carriers(frame_rows: DataFrame) -> DataFrame:

@@ -40,15 +40,15 @@ def player_features(placed: DataFrame, lineups: DataFrame, setup: DataFrame,
     """The five model features of every placed row (carrier or not), plus has_ball, x, y and elapsed."""
     rows = with_lineup(placed, lineups, ("roster_order", "passing_accuracy"))
     frame_rows = fr.frames(rows, extra=("stamina", "elapsed", "passing_accuracy"))
-    pp = fr.per_player(frame_rows)
-    p = F.col("p")
-    feats = pp.select(
-        *clean.FRAME_KEY, p["team"].alias("team"), p["number"].alias("number"),
-        p["x"].alias("x"), p["y"].alias("y"), p["has_ball"].alias("has_ball"), p["elapsed"].alias("elapsed"),
-        p["stamina"].alias("stamina"),
+    players = F.col("players")
+    # Per-player features are computed inside the frame row; only the small results are exploded.
+    measured = F.transform(players, lambda p: F.struct(
+        p["team"].alias("team"), p["number"].alias("number"), p["x"].alias("x"), p["y"].alias("y"),
+        p["has_ball"].alias("has_ball"), p["elapsed"].alias("elapsed"), p["stamina"].alias("stamina"),
         fx.distance_from_goal(p["x"], p["team"]).alias("distance_goal"),
-        fr.count_within(F.col("players"), p["x"], p["y"], p["team"], radius).alias("nearby_defenders"),
-        p["passing_accuracy"].alias("passing_accuracy"))
+        fr.count_within(players, p["x"], p["y"], p["team"], radius).alias("nearby_defenders"),
+        p["passing_accuracy"].alias("passing_accuracy")))
+    feats = frame_rows.select(*clean.FRAME_KEY, F.explode(measured).alias("r")).select(*clean.FRAME_KEY, "r.*")
     return with_match_minute(feats, setup)
 
 
