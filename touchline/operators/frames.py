@@ -88,9 +88,13 @@ def nearby_defenders(frame_rows: DataFrame, radius: float = pitch.PRESSURE_RADIU
 
 
 def carriers(frame_rows: DataFrame) -> DataFrame:
-    """Carrier rows (has_ball true) with their frame's players array."""
-    pp = per_player(frame_rows)
-    return pp.filter(F.coalesce(F.col("p.has_ball"), F.lit(False)))
+    """Carrier rows (has_ball true) with their frame's players array.
+
+    Ball holders are picked inside the array before exploding, so only they
+    (usually one per frame) carry a copy of the frame's players.
+    """
+    holders = F.filter(F.col("players"), lambda p: F.coalesce(p["has_ball"], F.lit(False)))
+    return frame_rows.select(*clean.FRAME_KEY, "players", F.explode(holders).alias("p"))
 
 
 def nearest_opponent(frame_rows: DataFrame) -> DataFrame:
