@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import run_dir
 from ..sources.tables import table_path
-from . import quality
+from . import quality, token_store, word_pieces
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +25,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.quality_rules(documents, quality.ratio_table(documents, trusted))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "score")
+
+
+def tokenizer(name: str) -> str:
+    """A tokenizer file of the folder that ``TOKENIZER_DIR`` names, on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document: its number of word-piece ids, and digests of the ids and of the decoded text."""
+    path = tokenizer("word_bpe_49k.json")
+    texts = word_pieces.decode(word_pieces.encode(read(spark, data_dir, "documents"), path), path)
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+@F.arrow_udf("long")
+def crc32_of_ids(ids: pa.Array) -> pa.Array:
+    """Checksum of each list of ids as little-endian 32-bit integers."""
+    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.int64())
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, read the store back, and return each document's place, size and checksum."""
+    path = run_dir(spark, "token_store")
+    token_store.write_tokens(read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), path)
+    return token_store.read_tokens(spark, path).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32_of_ids("ids").alias("ids_crc32"))
