@@ -8,10 +8,11 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from . import quality, token_store, word_pieces
+from . import quality, token_store, warc, word_pieces
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +42,7 @@ def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def crc32_of_ids(ids: pa.Array) -> pa.Array:
     """Checksum of each list of ids as little-endian 32-bit integers."""
     values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
@@ -54,3 +55,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_store.write_tokens(read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), path)
     return token_store.read_tokens(spark, path).select(
         "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32_of_ids("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and return what each page's capture holds."""
+    path = run_dir(spark, "web_archives")
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    found = warc.captures(warc.read_archives(spark, path, with_payload=False))
+    return found.select(
+        F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"), "response.payload_bytes",
+        "response.payload_digest", F.col("response.type").alias("record_type"),
+        F.nullif(F.regexp_extract("response.refers_to", r"<urn:page:(-?\d+)>", 1), F.lit("")).cast("long").alias("refers_to"))
