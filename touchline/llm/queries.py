@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from . import quality, token_store, warc, word_pieces
+from . import html_text, licenses, quality, token_store, warc, word_pieces
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"), "response.payload_bytes",
         "response.payload_digest", F.col("response.type").alias("record_type"),
         F.nullif(F.regexp_extract("response.refers_to", r"<urn:page:(-?\d+)>", 1), F.lit("")).cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return (html_text.main_text(read(spark, data_dir, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence that a document's sentences show, one row for each document and licence."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
