@@ -12,15 +12,19 @@ Both are Parquet, so writes commit as a whole and a lost executor costs only its
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from .word_pieces import slices, word_table
+from .word_pieces import BYTE_LEVEL_SPLIT, slices
 
 MAX_BITS = 18
 STEP = 256
@@ -28,6 +32,37 @@ BLOCK_TOKENS = 1 << 18
 END_ID = 0
 
 
+@lru_cache(maxsize=2)
+def byte_level_encoder(path: str) -> tiktoken.Encoding:
+    """An encoder for a byte-level tokenizer file whose ids follow its merge order; ids equal the tokenizers library's.
+
+    The file writes each byte as one printable character: itself where it is printable, else one from 256 on.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
+                             special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]})
+
+
+def token_ids(texts: pa.Array, tokenizer_path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, ``end_id`` after each, and where each text starts (one more entry: the end)."""
+    encoder, end = byte_level_encoder(tokenizer_path), np.array([end_id], np.uint32)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoder.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a white-space run of about a million characters exceeds the splitter's stack
+            tokenizer = Tokenizer.from_file(tokenizer_path)
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    found = [ids for text in texts.to_pylist() for ids in (encode(text or ""), end)]
+    return np.concatenate(found), np.cumsum([0, *(len(x) + 1 for x in found[::2])])
+
+
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """Huffman code length of each symbol (0 where the count is 0), none above ``max_bits``."""
     used = np.flatnonzero(counts)
@@ -105,10 +140,6 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n: int, symbols: np.ndarray, le
     return out.T.ravel()[:n]
 
 
-def _with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-
 def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, key: str = "doc_id", end_id: int = END_ID) -> None:
     """Encode every text, append ``end_id`` to each, and write the store to ``path`` in ascending key order.
 
@@ -118,7 +149,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, key: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in slices(batches, "text"):
-            found = np.bincount(_with_end(*word_table(tokenizer_path).encode(batch["text"].to_pylist()), end_id)[0])
+            found = np.bincount(token_ids(batch["text"], tokenizer_path, end_id)[0])
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[:len(found)] += found
         used = np.flatnonzero(total)
@@ -140,7 +171,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, key: str
                                     "sizes": [sizes], "checkpoints": [marks], "bits": [bits]}, schema=arrow)
 
         for batch in slices(batches, "text", max_bytes=1 << 20):
-            ids, offsets = _with_end(*word_table(tokenizer_path).encode(batch["text"].to_pylist()), end_id)
+            ids, offsets = token_ids(batch["text"], tokenizer_path, end_id)
             held, keys, sizes = [*held, ids], keys + batch[key].to_pylist(), sizes + np.diff(offsets).tolist()
             if sum(sizes) >= BLOCK_TOKENS:
                 yield block()

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 #: The split used by byte-level tokenizers whose file asks for it without spelling it out.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words a task remembers before it starts its table afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 
 
 class _Numbers(dict):
@@ -66,7 +66,7 @@ class WordTable:
     def _learn(self) -> None:
         known = len(self.starts) - 1
         if new := list(self.numbers)[known:]:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             ends = self.starts[-1] + np.cumsum([len(x) for x in found])
             self.starts = np.concatenate([self.starts, ends])
             self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.int32)])
@@ -104,7 +104,7 @@ def word_table(path: str) -> WordTable:
     return WordTable(path)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, of about ``max_bytes`` of ``column`` each (a longer text stands alone)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
