@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.sinks import write_table
-from .shingles import mix, set_similarity, shingle_hashes, word_hashes
+from .shingles import by_row, mix, set_similarity, shingle_hashes, word_hashes
 from .word_pieces import slices
 
 SIMILARITY = 0.8
@@ -31,8 +31,7 @@ _POISSON = (np.minimum(_POISSON, 1 - 2 ** -53) * 2.0 ** 64).astype(np.uint64)
 
 def dart_signatures(shingles: np.ndarray, text: np.ndarray, texts: int, k: int = BANDS * ROWS) -> np.ndarray:
     """A (texts, k) table of the lowest dart per coordinate, from each text's shingles with repeats."""
-    order = np.lexsort((shingles, text))
-    shingles, text = shingles[order], text[order]
+    shingles, text = by_row(shingles, text, texts)
     at = np.arange(len(text))
     new = np.ones(len(text), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])

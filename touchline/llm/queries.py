@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from . import html_text, licenses, quality, token_store, warc, word_pieces
+from . import (decontamination, html_text, licenses, line_dedup, near_duplicates, quality, token_store, warc,
+               word_pieces)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence that a document's sentences show, one row for each document and licence."""
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of near duplicates it belongs to."""
+    return near_duplicates.near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and number of edits."""
+    return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line of the corpus, exactly or nearly."""
+    return line_dedup.repeated_lines(read(spark, data_dir, "documents"))

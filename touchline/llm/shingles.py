@@ -62,17 +62,21 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_W
     return runs[whole], text[whole]
 
 
+def by_row(members: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Members in order of their row, then value. They lose as many low bits as row numbers need, for one fast sort."""
+    bits = np.uint64(max(1, int(rows).bit_length()))
+    joined = np.sort((row.astype(np.uint64) << (np.uint64(64) - bits)) | (members >> bits))
+    return joined << bits, (joined >> (np.uint64(64) - bits)).astype(np.int64)
+
+
 def set_similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], rows: int) -> np.ndarray:
     """Jaccard similarity, row by row, of two columns of sets given as (members, row numbers); 0 for two empty sets."""
     def distinct(members: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((members, row))
-        members, row = members[order], row[order]
+        members, row = by_row(members, row, rows)
         new = np.ones(len(row), bool)
         new[1:] = (members[1:] != members[:-1]) | (row[1:] != row[:-1])
         return members[new], row[new]
 
-    a, b = distinct(*left), distinct(*right)
-    either = distinct(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]))
-    both = np.bincount(a[1], minlength=rows) + np.bincount(b[1], minlength=rows)
-    union = np.bincount(either[1], minlength=rows)
-    return (both - union) / np.maximum(union, 1)
+    sizes = [np.bincount(distinct(*x)[1], minlength=rows) for x in (left, right)]
+    union = np.bincount(distinct(*(np.concatenate(x) for x in zip(left, right)))[1], minlength=rows)
+    return (sum(sizes) - union) / np.maximum(union, 1)
