@@ -31,7 +31,7 @@ _POISSON = (np.minimum(_POISSON, 1 - 2 ** -53) * 2.0 ** 64).astype(np.uint64)
 
 def dart_signatures(shingles: np.ndarray, text: np.ndarray, texts: int, k: int = BANDS * ROWS) -> np.ndarray:
     """A (texts, k) table of the lowest dart per coordinate, from each text's shingles with repeats."""
-    shingles, text = by_row(shingles, text, texts)
+    shingles, text = by_row(shingles, text)
     at = np.arange(len(text))
     new = np.ones(len(text), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])

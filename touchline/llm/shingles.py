@@ -62,17 +62,18 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_W
     return runs[whole], text[whole]
 
 
-def by_row(members: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Members in order of their row, then value. They lose as many low bits as row numbers need, for one fast sort."""
-    bits = np.uint64(max(1, int(rows).bit_length()))
-    joined = np.sort((row.astype(np.uint64) << (np.uint64(64) - bits)) | (members >> bits))
-    return joined << bits, (joined >> (np.uint64(64) - bits)).astype(np.int64)
+def by_row(members: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members in order of their row, then value, by one sort of 20 bits of row number and the 44 highest of a member."""
+    if len(row) and row.max() >= 1 << 20:
+        raise ValueError("more than a million rows in one Arrow batch")
+    joined = np.sort((row.astype(np.uint64) << np.uint64(44)) | (members >> np.uint64(20)))
+    return joined << np.uint64(20), (joined >> np.uint64(44)).astype(np.int64)
 
 
 def set_similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], rows: int) -> np.ndarray:
     """Jaccard similarity, row by row, of two columns of sets given as (members, row numbers); 0 for two empty sets."""
     def distinct(members: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        members, row = by_row(members, row, rows)
+        members, row = by_row(members, row)
         new = np.ones(len(row), bool)
         new[1:] = (members[1:] != members[:-1]) | (row[1:] != row[:-1])
         return members[new], row[new]
