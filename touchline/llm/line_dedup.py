@@ -29,9 +29,12 @@ LINE_BITS = 24
 #: Word frequencies are kept in 2 ** SLOT_BITS slots, whatever the vocabulary. Sharing a slot only shifts a word's
 #: place in the order, and any order that all lines share gives the same pairs.
 SLOT_BITS, BLOCK_BITS = 20, 12
-#: Two words cancel out in a bitmap when they meet in one of its 64 places. Where so few places differ, and the limit
-#: is so far off, as many words as would break the limit have practically never cancelled out.
+#: Two words cancel out in a bitmap when they meet in one of its 64 places. Where at most this many places differ,
+#: and no more than a third of the limit, it takes too many such meetings to break the limit.
 SURE = 8
+#: Bitmaps fill up on lines of this many words. Such lines have a prefix so much longer that similar ones share at
+#: least ``SHARED`` of its words, which few others do.
+LONG, SHARED = 64, 4
 
 
 def _slot(words: np.ndarray) -> np.ndarray:
@@ -102,6 +105,7 @@ def _prefixes(distinct: DataFrame, similarity: float) -> DataFrame:
             ends = np.cumsum(sizes)
             bits = np.bitwise_xor.reduceat(np.uint64(1) << (mix(words.astype(np.uint64)) >> np.uint64(58)), ends - sizes)
             length = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+            length = np.minimum(sizes, length + np.where(sizes >= LONG, SHARED - 1, 0))
             length[sizes < similarity * (sizes + 1) - 1e-9] = 1  # only equal sets are similar, and those share the first word
             line = np.repeat(np.arange(len(sizes)), length)
             number = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
@@ -129,18 +133,20 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
                 before = at - step
                 limit = _most_different(size[at] + size[before], similarity)
                 apart = np.bitwise_count((bits[at] ^ bits[before]).view(np.uint64)).astype(np.int64)
-                near = (number[at] + number[before] <= limit) & (apart <= limit)
+                both_long = np.minimum(size[at], size[before]) >= LONG
+                near = (number[at] + number[before] <= limit + np.where(both_long, 2 * (SHARED - 1), 0)) & (apart <= limit)
                 yield at[near], before[near], apart[near], limit[near]
 
         sure, found = np.full(len(word), -1), np.zeros(len(word), bool)
         for at, before, apart, limit in steps(np.arange(len(word))):
             found[at] = True
-            clear = (apart <= SURE) & (apart <= limit - SURE)
+            clear = apart <= np.minimum(SURE, limit // 3)
             sure[at[clear]] = before[clear]
         clear = np.flatnonzero(sure >= 0)
-        yield pa.record_batch({"later": place[clear], "earlier": place[sure[clear]]})
+        yield pa.record_batch({"later": place[clear], "earlier": place[sure[clear]], "words": np.full(len(clear), SHARED)})
         for at, before, _, _ in steps(np.flatnonzero(found & (sure < 0))):
-            yield pa.record_batch({"later": place[at], "earlier": place[before]})
+            alone = np.minimum(size[at], size[before]) < LONG  # one shared word is enough
+            yield pa.record_batch({"later": place[at], "earlier": place[before], "words": np.where(alone, SHARED, 1)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -154,7 +160,8 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
             yield from compare(*held)
 
     return (prefixes.repartition("word").sortWithinPartitions("word", "place")
-            .mapInArrow(run, "later long, earlier long").distinct())
+            .mapInArrow(run, "later long, earlier long, words long")
+            .groupBy("later", "earlier").agg(F.sum("words").alias("words")).filter(F.col("words") >= SHARED).drop("words"))
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
