@@ -57,7 +57,7 @@ class Network:
             h = np.maximum(v, 0.0) if i < last else 1.0 / (1.0 + np.exp(-v))
         return h
 
-    def to_pandas(self, model_id: str) -> pd.DataFrame:
+    def to_rows(self, spark: SparkSession, model_id: str) -> DataFrame:
         rows = []
         for layer, (w, b) in enumerate(zip(self.weights, self.biases)):
             n_in, n_out = w.shape
@@ -69,12 +69,7 @@ class Network:
         for k in range(len(self.mean)):
             rows.append((model_id, "mean", None, None, k, float(self.mean[k])))
             rows.append((model_id, "scale", None, None, k, float(self.scale[k])))
-        return pd.DataFrame(rows, columns=[f.name for f in MODEL_PARAMS.fields])
-
-    def to_rows(self, spark: SparkSession, model_id: str) -> DataFrame:
-        pdf = self.to_pandas(model_id)
-        pdf = pdf.astype({"layer": "Int32", "in_index": "Int32", "out_index": "Int32"})
-        return spark.createDataFrame(pdf, MODEL_PARAMS)
+        return spark.createDataFrame(rows, MODEL_PARAMS)
 
     @staticmethod
     def from_rows(rows) -> "Network":
