@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from . import (decontamination, html_text, licenses, line_dedup, near_duplicates, quality, token_store, warc,
+from . import (decontamination, html_text, language_model, licenses, line_dedup, near_duplicates, quality, token_store, warc,
                word_pieces)
 
 
@@ -93,3 +93,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a document that repeats an earlier line of the corpus, exactly or nearly."""
     return line_dedup.repeated_lines(read(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's mean log score under a word-pair model of all other documents."""
+    return language_model.score_documents(read(spark, data_dir, "documents"))
