@@ -2,6 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+from touchline.operators.network import load_network
+from touchline.sources.tables import Tables
+from touchline.streaming.predictions import run_stream_predictions
 from touchline.operators import tracking as tk
 from touchline.plans import event_jobs, ingest_jobs, tracking_jobs
 from touchline.sources import clean
@@ -43,7 +47,7 @@ def test_scoreboard_with_late_rows_and_restart(spark, tmp_path):
     scoreboard.run_scoreboard(spark, first_src, setup_df, out, close=False, max_files_per_trigger=1)
     # the third file arrives in the same folder the stream watches
     spark.createDataFrame(parts[2], MATCH_EVENTS).coalesce(1).write.mode("overwrite").parquet(src + "_first/part2")
-    board = scoreboard.run_scoreboard(spark, first_src, setup_df, out, max_files_per_trigger=1)
+    board = scoreboard.run_scoreboard(spark, first_src, setup_df, out, close=True, max_files_per_trigger=1)
     expected = event_jobs.match_report(spark, folder, out_dir=str(tmp_path / "rep"))
     assert sorted(map(tuple, board.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -58,7 +62,7 @@ def test_ingest_stream_keeps_first_delivery_once_across_restart(spark, tmp_path)
     out = str(tmp_path / "out")
     tracking_streams.run_stream_ingest(spark, _files(src), out, close=False, max_files_per_trigger=1)
     spark.createDataFrame([late_copy], TRACKING).coalesce(1).write.mode("overwrite").parquet(f"{src}/part9")
-    got = tracking_streams.run_stream_ingest(spark, _files(src), out, max_files_per_trigger=1)
+    got = tracking_streams.run_stream_ingest(spark, _files(src), out, close=True, max_files_per_trigger=1)
     folder = write_tables(spark, str(tmp_path / "batch"), {"tracking": base + [late_copy, unplaced, glitch]})
     expected = ingest_jobs.ingest_tracking(spark, folder, out_dir=str(tmp_path / "ing"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -78,13 +82,35 @@ def test_alert_streams_equal_batch(spark, tmp_path):
     src = str(tmp_path / "feed")
     _write_parts(spark, src, TRACKING, [rows[60:], rows[:60]])  # later frames first
     folder = write_tables(spark, str(tmp_path / "batch"), {"tracking": rows})
-    alerts = tracking_streams.run_pressure_alerts(spark, _files(src), str(tmp_path / "p"), max_files_per_trigger=1)
+    alerts = tracking_streams.run_pressure_alerts(spark, _files(src), str(tmp_path / "p"), close=True, max_files_per_trigger=1)
     feats = tracking_jobs.build_situations(spark, folder).filter("nearby_defenders >= 4")
     assert sorted((r["frame_id"], r["nearby_defenders"]) for r in alerts.collect()) == \
         sorted((r["frame_id"], r["nearby_defenders"]) for r in feats.collect())
     assert alerts.count() == 4
-    fat = tracking_streams.run_fatigue_alerts(spark, _files(src), str(tmp_path / "f"), max_files_per_trigger=1)
+    fat = tracking_streams.run_fatigue_alerts(spark, _files(src), str(tmp_path / "f"), close=True, max_files_per_trigger=1)
     placed = clean.placed_tracking(spark.read.parquet(f"{folder}/tracking.parquet"), by_frame=False)
     batch = tracking_jobs.first_tired(tk.stamina_ledger(placed))
     assert sorted(map(tuple, fat.collect())) == sorted(map(tuple, batch.collect()))
     assert fat.count() >= 1
+
+
+def test_late_situations_are_scored_on_a_later_run(spark, sf0001, tmp_path):
+    source, out = str(tmp_path / "situations"), str(tmp_path / "out")
+    rows = Tables(spark, sf0001).situations.filter("situation_id is not null").dropDuplicates(["situation_id"]).orderBy(F.desc("ts")).limit(40)
+    newest = rows.limit(10)
+    net = load_network(Tables(spark, sf0001).model_params, "press-net-2027-02")
+    newest.coalesce(1).write.parquet(source)
+    assert run_stream_predictions(spark, source, net, "m", out).count() == 10
+    rows.coalesce(1).write.mode("append").parquet(source)
+    scored = run_stream_predictions(spark, source, net, "m", out)
+    assert scored.count() == scored.select("situation_id").distinct().count() == 40
+
+
+def test_a_feed_stays_open_between_runs(spark, sf0001, tmp_path):
+    source, out = str(tmp_path / "tracking"), str(tmp_path / "out")
+    first = Tables(spark, sf0001).tracking.filter("match_id = 2 and x between 55 and 1045").dropDuplicates(["match_id", "frame_id", "team", "number"])
+    later = first.withColumns({c: F.col(c) + F.expr("interval 30 days") for c in ("ts", "received_ts")}).withColumn("frame_id", F.col("frame_id") + 1_000_000)
+    for part in (first, later):
+        part.coalesce(1).write.mode("append").parquet(source)
+        tracking_streams.run_stream_ingest(spark, source, out)
+    assert tracking_streams.run_stream_ingest(spark, source, out, close=True).count() == 2 * first.count()

@@ -71,8 +71,11 @@ def run_available(start) -> None:
 
 
 def run_to_end(spark: SparkSession, start, schema: StructType, marker_dir: str, time_cols: list[str],
-               close: bool = True) -> None:
-    """Process what has arrived; with ``close``, end the feed and process again so all waiting state is released."""
+               close: bool = False) -> None:
+    """Process what has arrived; with ``close``, end the feed and process again so all waiting state is released.
+
+    Closing is for a feed that is complete: the checkpoint then takes any row that arrives later as late and drops it.
+    """
     run_available(start)
     if not close:
         return

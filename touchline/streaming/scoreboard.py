@@ -176,7 +176,7 @@ def current_board(spark: SparkSession, out_dir: str, setup: DataFrame) -> DataFr
     return latest.unionByName(idle.select(*BOARD.fieldNames()))
 
 
-def run_scoreboard(spark: SparkSession, source: str, setup: DataFrame, out_dir: str, close: bool = True,
+def run_scoreboard(spark: SparkSession, source: str, setup: DataFrame, out_dir: str, close: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     events = open_feed(spark, source, MATCH_EVENTS, f"{out_dir}/end_of_feed", max_files_per_trigger)
     rules = match_rules(setup)
@@ -196,4 +196,5 @@ def run_scoreboard(spark: SparkSession, source: str, setup: DataFrame, out_dir:
 def stream_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live scoreboard from the match event stream with setups read once as a static table."""
     out = out_dir or run_dir(spark, "stream_scoreboard")
-    return run_scoreboard(spark, table_path(data_dir, "match_events"), Tables(spark, data_dir).match_setup, out)
+    return run_scoreboard(spark, table_path(data_dir, "match_events"), Tables(spark, data_dir).match_setup, out,
+                          close=out_dir is None)

@@ -64,7 +64,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return agg.select(*[F.col(c) if c in KEY or c == "ts" else F.col(f"_b.{c}").alias(c) for c in TRACKING_COLS])
 
 
-def run_stream_ingest(spark: SparkSession, source: str, out_dir: str, close: bool = True,
+def run_stream_ingest(spark: SparkSession, source: str, out_dir: str, close: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` into ``out_dir``/feed, one folder per batch holding kind=clean and kind=quarantine."""
     stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
@@ -93,7 +93,7 @@ def ingested(spark: SparkSession, out_dir: str, kind: str = "clean") -> DataFram
 def stream_ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the tracking feed as a stream: first delivery of each key kept, unplaced rows quarantined."""
     out = out_dir or run_dir(spark, "stream_ingest_tracking")
-    return run_stream_ingest(spark, table_path(data_dir, "tracking"), out)
+    return run_stream_ingest(spark, table_path(data_dir, "tracking"), out, close=out_dir is None)
 
 
 # ---- pressure alerts --------------------------------------------------------------------------------
@@ -128,7 +128,7 @@ def pressure_alerts(stream: DataFrame, radius: float = pitch.PRESSURE_RADIUS, th
     return out.filter(F.col("nearby_defenders") >= threshold)
 
 
-def run_pressure_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = True,
+def run_pressure_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
     alerts = pressure_alerts(stream)
@@ -144,7 +144,7 @@ def run_pressure_alerts(spark: SparkSession, source: str, out_dir: str, close: b
 def stream_pressure_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for ball carriers with four or more opponents within the pressure radius, from the live feed."""
     out = out_dir or run_dir(spark, "stream_pressure_alerts")
-    return run_pressure_alerts(spark, table_path(data_dir, "tracking"), out)
+    return run_pressure_alerts(spark, table_path(data_dir, "tracking"), out, close=out_dir is None)
 
 
 # ---- fatigue alerts -----------------------------------------------------------------------------------
@@ -223,7 +223,7 @@ def fatigue_alerts_stream(stream: DataFrame) -> DataFrame:
         _player_state, FATIGUE, _PLAYER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def run_fatigue_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = True,
+def run_fatigue_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
     alerts = fatigue_alerts_stream(stream)
@@ -239,4 +239,4 @@ def run_fatigue_alerts(spark: SparkSession, source: str, out_dir: str, close: bo
 def stream_fatigue_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First moment each player's running stamina drops below the tired threshold, from the live feed."""
     out = out_dir or run_dir(spark, "stream_fatigue_alerts")
-    return run_fatigue_alerts(spark, table_path(data_dir, "tracking"), out)
+    return run_fatigue_alerts(spark, table_path(data_dir, "tracking"), out, close=out_dir is None)
