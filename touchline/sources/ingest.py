@@ -7,7 +7,9 @@ twice, in another order, or split into batches gives the same table.
 
 Only partitions touched by the incoming rows are read back (a semi join that
 Spark turns into dynamic partition pruning) and rewritten (dynamic partition
-overwrite), so a load costs in proportion to what it brings, not to the table.
+overwrite), so a load costs in proportion to the partitions it touches, not to
+the table. Rows are rebalanced by partition first, so the number of files
+follows the data and not the number of tasks.
 """
 
 from __future__ import annotations
@@ -47,6 +49,23 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | No
         spark.conf.set(key, old)
 
 
+def _partition_folder(key: str, value) -> str:
+    return f"{key}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _clear_left_partitions(df: DataFrame, stored: DataFrame | None, path: str, partition_by: list[str]) -> None:
+    """Overwrite with no rows each stored partition that ``df`` has no rows for; a dynamic overwrite keeps those.
+
+    Partition keys are integers. Only keys that lose all their rows reach the driver, one at a time.
+    """
+    if stored is None:
+        return
+    left = stored.select(*partition_by).distinct().exceptAll(df.select(*partition_by).distinct())
+    for row in left.toLocalIterator():
+        folder = "/".join(_partition_folder(k, row[k]) for k in partition_by)
+        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None, resolve: Resolve,
                partition_by: list[str] | None) -> tuple[DataFrame, DataFrame | None]:
     """Merge ``incoming`` raw rows into the table and quarantine at the given paths.
@@ -63,22 +82,27 @@ def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None
     shared_dir(spark)  # checkpoints below go to the cluster's shared folder
     schema = incoming.schema
     touched = incoming.select(*partition_by).distinct() if partition_by else None
-    parts = [incoming]
-    for path in (table_path, quarantine_path):
-        if path is None:
-            continue
+    old = {}
+    candidates = incoming
+    for path in filter(None, (table_path, quarantine_path)):
         stored = read_stored(spark, path, schema)
+        if stored is not None and partition_by:
+            stored = stored.join(touched, partition_by, "left_semi")
+        old[path] = stored
         if stored is not None:
-            parts.append(stored.join(touched, partition_by, "left_semi") if partition_by else stored)
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
+            candidates = candidates.unionByName(stored)
     kept, bad = resolve(candidates)
+    if partition_by:
+        kept, bad = (rows.hint("rebalance", *partition_by) for rows in (kept, bad))
     # Both sides are materialised before either stored table is touched: they are computed from
     # the stored partitions that the writes below replace.
     kept = kept.checkpoint(eager=True)
     if quarantine_path is not None:
         bad = bad.checkpoint(eager=True)
+    if partition_by:
+        _clear_left_partitions(kept, old[table_path], table_path, partition_by)
+        if quarantine_path is not None:
+            _clear_left_partitions(bad, old[quarantine_path], quarantine_path, partition_by)
     _overwrite_partitions(kept, table_path, partition_by)
     out_bad = None
     if quarantine_path is not None:
