@@ -42,12 +42,12 @@ def lineup_row(match_id, team, number, order, role="Striker", acc=80.0):
     return (match_id, team, number, order, role, 0.0, 0.0, acc)
 
 
-# A standard line-up: ten players with roster order, home position and passing accuracy.
+# A line-up made up for the tests: roster order, side, number, role, home position and passing accuracy.
 HOME = [
-    (0, "A", 7, "Winger", 180, 190, 83), (1, "A", 9, "Striker", 255, 340, 78), (2, "A", 10, "Playmaker", 205, 485, 92),
-    (3, "A", 5, "Midfielder", 380, 275, 74), (4, "A", 4, "Defender", 175, 545, 70),
-    (5, "B", 11, "Winger", 920, 190, 80), (6, "B", 8, "Striker", 845, 340, 76), (7, "B", 6, "Playmaker", 895, 485, 88),
-    (8, "B", 3, "Midfielder", 720, 275, 73), (9, "B", 2, "Defender", 925, 545, 71),
+    (0, "A", 5, "Defender", 150, 350, 82), (1, "A", 14, "Midfielder", 300, 200, 77),
+    (2, "A", 16, "Midfielder", 300, 500, 86), (3, "A", 20, "Winger", 420, 120, 69), (4, "A", 9, "Striker", 450, 350, 91),
+    (5, "B", 3, "Defender", 950, 350, 84), (6, "B", 6, "Midfielder", 800, 500, 79),
+    (7, "B", 8, "Midfielder", 800, 200, 90), (8, "B", 2, "Winger", 680, 580, 72), (9, "B", 11, "Striker", 650, 350, 75),
 ]
 
 

@@ -42,7 +42,7 @@ def test_decisions_follow_spells_and_interval(spark, tmp_path):
     for f in range(10):
         carrier = ("B", 8) if f == 7 else ("A", 9)
         rows += home_frame(frame_id=f, carrier=carrier, elapsed=0.4 * f)
-    rows.append(track_row(1, 3, "A", 5, 300.0, 300.0, elapsed=1.2, has_ball=True))  # a second carrier in frame 3
+    rows.append(track_row(1, 3, "A", 5, 300.0, 300.0, elapsed=1.2, has_ball=True, delay=0.05))  # a second carrier in frame 3
     folder = write_tables(spark, str(tmp_path / "spells"), {"tracking": rows, "lineups": home_lineups()})
     placed = clean.placed_tracking(spark.read.parquet(f"{folder}/tracking.parquet"))
     got = sorted((r["team"], r["number"], r["frame_id"]) for r in match_situation_jobs.decision_rows(placed).collect())

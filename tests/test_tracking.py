@@ -28,22 +28,22 @@ def test_pressure_radius_is_inclusive(spark, tmp_path):
 
 
 def test_nearest_opponent_ties_go_to_roster_order(spark, tmp_path):
-    # B11 (roster order 5) and B8 (order 6) stand equally far from the carrier.
-    rows = [track_row(1, 0, "A", 9, 500.0, 300.0, has_ball=True), track_row(1, 0, "B", 8, 600.0, 300.0),
-            track_row(1, 0, "B", 11, 400.0, 300.0)]
+    # B8 (roster order 7) and B2 (order 8) stand equally far from the carrier.
+    rows = [track_row(1, 0, "A", 9, 500.0, 300.0, has_ball=True), track_row(1, 0, "B", 2, 600.0, 300.0),
+            track_row(1, 0, "B", 8, 400.0, 300.0)]
     folder = _folder(spark, tmp_path, "tie", rows)
     r = tracking_jobs.nearest_opponent(spark, folder).collect()[0]
-    assert (r["opponent_number"], r["distance"]) == (11, 100.0)
+    assert (r["opponent_number"], r["distance"]) == (8, 100.0)
 
 
 def test_pass_options_forward_and_fallback(spark, tmp_path):
-    rows = home_frame(frame_id=0, carrier=("A", 9)) + home_frame(frame_id=1, carrier=("A", 5))
+    rows = home_frame(frame_id=0, carrier=("A", 14)) + home_frame(frame_id=1, carrier=("A", 9))
     folder = _folder(spark, tmp_path, "options", rows)
     opts = tracking_jobs.pass_options(spark, folder).collect()
-    f0 = [(r["option_number"], r["fallback"]) for r in opts if r["frame_id"] == 0]
+    f0 = sorted((r["option_number"], r["fallback"]) for r in opts if r["frame_id"] == 0)
     f1 = sorted(r["option_number"] for r in opts if r["frame_id"] == 1)
-    assert f0 == [(5, False)]
-    assert f1 == [4, 7, 9, 10] and all(r["fallback"] for r in opts if r["frame_id"] == 1)
+    assert f0 == [(9, False), (16, False), (20, False)]  # A5 stands 150 behind
+    assert f1 == [5, 14, 16, 20] and all(r["fallback"] for r in opts if r["frame_id"] == 1)
 
 
 def test_twenty_behind_is_not_forward(spark, tmp_path):
@@ -55,15 +55,17 @@ def test_twenty_behind_is_not_forward(spark, tmp_path):
 
 
 def test_interceptor_point_and_player(spark, tmp_path):
-    folder = _folder(spark, tmp_path, "intercept", home_frame(carrier=("A", 9)))
+    folder = _folder(spark, tmp_path, "intercept", home_frame(carrier=("A", 20)))
     r = tracking_jobs.pass_interceptor(spark, folder).collect()[0]
-    assert (r["option_number"], r["point_x"], r["point_y"], r["interceptor_number"]) == (5, 323.75, 304.25, 3)
+    # 55 % of the way from A20 (420, 120) to A9 (450, 350), the only forward option
+    assert (r["option_number"], r["interceptor_number"]) == (9, 11)
+    assert (r["point_x"], r["point_y"]) == pytest.approx((436.5, 246.5))
 
 
 def test_restart_keepers_at_home(spark, tmp_path):
     folder = _folder(spark, tmp_path, "keeper", home_frame())
     got = {r["shooting_team"]: r["keeper_number"] for r in tracking_jobs.restart_keeper(spark, folder).collect()}
-    assert got == {"A": 8, "B": 9}
+    assert got == {"A": 3, "B": 5}
 
 
 def test_stamina_ledger_examples(spark, tmp_path):
