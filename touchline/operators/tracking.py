@@ -250,11 +250,8 @@ def next_event_at_or_after(rows: DataFrame, events: DataFrame, keys: list[str],
     ev_fields = [c for c in events.columns if c not in keys]
     ev = events.select(*keys, F.col("elapsed").alias("_t"), F.lit(0).alias("_kind"),
                        F.col("seq").alias("_seq"), F.struct(*ev_fields).alias("_ev"))
-    rw = rows.withColumn("_row_id", F.monotonically_increasing_id())
-    rk = rw.select(*keys, F.col("elapsed").alias("_t"), F.lit(1).alias("_kind"),
-                   F.lit(None).cast("long").alias("_seq"), F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"),
-                   "_row_id")
-    both = (ev.withColumn("_row_id", F.lit(None).cast("long")).unionByName(rk)
+    rw = rows.select(*keys, F.col("elapsed").alias("_t"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
+    both = (ev.unionByName(rw, allowMissingColumns=True)
             .withColumn("_chunk", F.floor(F.col("_t") / F.lit(float(chunk_seconds))).cast("long")))
     # Backwards in time; at equal times events come first (so they count as "at or after"), smaller seq last.
     back = (Window.partitionBy(*keys, "_chunk")
@@ -268,5 +265,4 @@ def next_event_at_or_after(rows: DataFrame, events: DataFrame, keys: list[str],
     carried = ends.withColumn("_carry", F.last("_first", ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)))
     hits = both.filter(F.col("_kind") == 1).join(carried.select(*keys, "_chunk", "_carry"), [*keys, "_chunk"], "left")
-    found = hits.select("_row_id", F.coalesce(F.col("_hit"), F.col("_carry")).alias("next"))
-    return rw.join(found, "_row_id", "left").drop("_row_id")
+    return hits.select("_row.*", F.coalesce(F.col("_hit"), F.col("_carry")).alias("next"))
