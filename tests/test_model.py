@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.functions.formulas import FEATURES
 from touchline.operators import network, splits
 from touchline.operators.network import IncompleteModel, Network, load_network
 from touchline.operators.scaler import apply_scaler, fit_scaler
-from touchline.operators.training import TrainParams, _gradients, glorot_init
-from touchline.plans import model_jobs, training_data_jobs, training_jobs
+from touchline.operators.training import TARGETS, TrainParams, _gradients, glorot_init, prepare
+from touchline.plans import ingest_jobs, model_jobs, training_data_jobs, training_jobs
 from touchline.sources.model_store import load_model, load_model_rows, save_model
 from touchline.sources.tables import Tables
 
@@ -120,6 +121,9 @@ def test_training_meets_the_quality_bar(spark, sf001, tmp_path):
     run = training_jobs.train_match_model(spark, sf001, out_dir=str(tmp_path / "train")).collect()[0]
     assert run["pass_accuracy"] >= 0.95 and run["test_mae"] <= 0.05 and run["test_loss"] <= 0.012
     assert run["test_rows"] == math.ceil(0.2 * run["rows"]) and 1 <= run["epochs_trained"] <= 20
+    summary = ingest_jobs.run_summary(spark, str(tmp_path / "train")).collect()
+    assert [r["run_id"] for r in summary] == [run["run_id"]]
+    assert summary[0]["summary"].startswith("ANN trained | accuracy ") and f"data {run['rows']} rows" in summary[0]["summary"]
     hist = training_jobs.early_stopping(spark, sf001, params=TrainParams(epochs=6),
                                         out_dir=str(tmp_path / "es")).collect()
     assert sum(r["restored"] for r in hist) == 1
@@ -130,13 +134,22 @@ def test_training_meets_the_quality_bar(spark, sf001, tmp_path):
 def test_load_or_train_reuses_a_complete_model(spark, sf001, tmp_path):
     r = training_jobs.load_or_train_model(spark, sf001, out_dir=str(tmp_path / "lt")).collect()[0]
     assert (r["source"], r["param_rows"]) == ("loaded", 3053)
-    r2 = training_jobs.load_or_train_model(spark, sf001, model_id="press-net-new", params=TrainParams(epochs=2),
-                                           out_dir=str(tmp_path / "lt2")).collect()[0]
-    assert (r2["source"], r2["param_rows"]) == ("trained", 3053)
-
-
-def test_training_on_several_shards_still_learns(spark, sf001, tmp_path):
-    """Parameter averaging over four shards keeps the model useful (a weaker bar than one shard)."""
-    p = TrainParams(rows_per_shard=150, epochs=20)
-    run = training_jobs.train_match_model(spark, sf001, params=p, out_dir=str(tmp_path / "shards")).collect()[0]
-    assert run["pass_accuracy"] >= 0.85 and run["test_mae"] <= 0.12
+    for source in ("trained", "loaded"):
+        r2 = training_jobs.load_or_train_model(spark, sf001, model_id="press-net-new", params=TrainParams(epochs=2),
+                                               out_dir=str(tmp_path / "lt2")).collect()[0]
+        assert (r2["source"], r2["param_rows"]) == (source, 3053)
+    scored = model_jobs.score_situations(spark, sf001, out_dir=str(tmp_path / "scored"),
+                                         model_path=str(tmp_path / "lt2" / "press-net-new"))
+    assert [r["model_id"] for r in scored.select("model_id").distinct().collect()] == ["press-net-new"]
+
+
+def test_fit_rows_are_bounded_and_the_rest_still_counts(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("situation_id"), F.when(F.col("id") % 4 == 0, "validation").otherwise("fit").alias("split"),
+        *[F.lit(1.0).alias(c) for c in (*FEATURES, *TARGETS)])
+    stats = [(f, 0, 0.0, 1.0) for f in FEATURES]
+    for bound, expected in ((600, 600), (10_000, 3000)):
+        got = prepare(rows, stats, TrainParams(max_fit_rows=bound)).filter("split = 'fit'").groupBy("shard").count().collect()
+        sizes = {r["shard"]: r["count"] for r in got}
+        assert sum(sizes.values()) == 3000 and {0, 1, 2, 3} <= sizes.keys() <= {None, 0, 1, 2, 3}
+        assert sum(n for shard, n in sizes.items() if shard is not None) == pytest.approx(expected, rel=0.15)

@@ -2,14 +2,17 @@
 
 The prepared training rows (scaled features, three targets, a 'fit' or
 'validation' tag and a shard number from a hash of the key) are written to
-the shared folder once and cached, partitioned by shard. Each epoch is one
-pass: every shard task shuffles its rows with a seeded generator and runs
-mini-batch Adam from the broadcast weights and optimiser moments; the driver
-averages the shards' weights and moments by row count (iterative parameter
-mixing). A second pass aggregates the squared error on the fit and
-validation rows, which drives early stopping. Only weights and two sums per
-shard ever reach the driver; rows stay on the executors. With one shard this
-is exactly sequential mini-batch Adam.
+the shared folder once and cached, partitioned by shard. Weights are fitted on
+about ``TrainParams.max_fit_rows`` rows at most, drawn by hash, in a fixed
+number of shards, so the method is the same at every size and a shard fits in
+one task. Scaling, losses and evaluation use all rows.
+
+Each epoch is one pass: every shard task shuffles its rows with a seeded
+generator and runs mini-batch Adam from the broadcast weights and optimiser
+moments, with its share of each mini-batch; the driver averages the shards'
+weights and moments by row count (iterative parameter mixing). A second pass
+aggregates the squared error on the fit and validation rows, which drives
+early stopping. Only weights and two sums per shard ever reach the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.formulas import FEATURES
-from ..functions.hashing import seeded_hash
+from ..functions.hashing import seeded_uniform
 from .network import LAYERS, Network
 
 TARGETS = ("pass_success", "goal_probability", "fatigue_risk")
@@ -43,8 +46,8 @@ class TrainParams:
     beta1: float = 0.9
     beta2: float = 0.999
     epsilon: float = 1e-7
-    rows_per_shard: int = 50000
-    max_shards: int = 256  # bounds what reaches the driver per epoch: one weight record per shard
+    shards: int = 4
+    max_fit_rows: int = 400_000  # about this many rows fit the weights at most; the network has 3,043 of them
 
 
 @dataclass
@@ -100,9 +103,9 @@ def _gradients(params, x, y):
 
 def _adam_epoch(state, x, y, p: TrainParams, rng):
     params, m, v, t = state["params"], state["m"], state["v"], state["t"]
-    order = rng.permutation(len(x))
-    for start in range(0, len(x), p.batch_size):
-        idx = order[start:start + p.batch_size]
+    order, size = rng.permutation(len(x)), max(1, p.batch_size // p.shards)
+    for start in range(0, len(x), size):
+        idx = order[start:start + size]
         grads = _gradients(params, x[idx], y[idx])
         t += 1
         lr_t = p.learning_rate * math.sqrt(1.0 - p.beta2 ** t) / (1.0 - p.beta1 ** t)
@@ -135,37 +138,28 @@ _LOSS_OUT = T.StructType([T.StructField("split", T.StringType()), T.StructField(
                           T.StructField("n", T.LongType())])
 
 
-def _frame(batches) -> pd.DataFrame:
-    parts = list(batches)
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+def prepare(rows: DataFrame, stats, p: TrainParams) -> DataFrame:
+    """Scaled features x0..x4, targets y0..y2, split tag and shard number of every training row.
 
-
-def prepare(rows: DataFrame, stats, seed: int, rows_per_shard: int,
-            max_shards: int = 256) -> tuple[DataFrame, int]:
-    """Scaled features x0..x4, targets y0..y2, split tag and shard number for every training row.
-
-    The shard count grows with the rows (one per ``rows_per_shard``) up to
-    ``max_shards``; beyond that shards grow instead, so the weights sent to
-    the driver each epoch stay bounded whatever the data volume.
+    Fit rows beyond ``p.max_fit_rows`` have no shard: they count in the losses only.
     """
-    n = rows.count()
-    shards = max(1, min(max_shards, n // max(1, rows_per_shard)))
+    drawn = min(1.0, p.max_fit_rows / max(1, rows.filter(F.col("split") == "fit").count()))
     cols = [F.col("situation_id"), F.col("split")]
     for i, (f, _, mean, scale) in enumerate(stats):
         cols.append(((F.col(f).cast("double") - F.lit(mean)) / F.lit(scale)).alias(f"x{i}"))
     for i, tgt in enumerate(TARGETS):
         cols.append(F.col(tgt).cast("double").alias(f"y{i}"))
-    shard = F.pmod(seeded_hash("shard", F.col("situation_id"), seed), F.lit(shards)).cast("int")
-    cols.append(shard.alias("shard"))
-    return rows.select(*cols), shards
+    place = seeded_uniform("shard", F.col("situation_id"), p.seed) / F.lit(drawn)
+    cols.append(F.when(place < 1, F.floor(place * p.shards)).cast("int").alias("shard"))
+    return rows.select(*cols)
 
 
-def train(prepared: DataFrame, shards: int, stats, p: TrainParams) -> TrainResult:
+def train(prepared: DataFrame, stats, p: TrainParams) -> TrainResult:
     """Run up to ``p.epochs`` epochs with early stopping on the validation rows; returns the best weights."""
     spark = prepared.sparkSession
     sc = spark.sparkContext
-    fit = (prepared.filter(F.col("split") == "fit").repartition(shards, "shard")
-           .sortWithinPartitions("situation_id").persist(StorageLevel.MEMORY_AND_DISK))
+    fit = (prepared.filter((F.col("split") == "fit") & F.col("shard").isNotNull()).repartition(p.shards, "shard")
+           .persist(StorageLevel.MEMORY_AND_DISK))
     everything = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     params = glorot_init(p.seed)
     state = {"params": params, "m": [np.zeros_like(a) for a in params],
@@ -175,9 +169,9 @@ def train(prepared: DataFrame, shards: int, stats, p: TrainParams) -> TrainResul
         for epoch in range(1, p.epochs + 1):
             bc = sc.broadcast({"params": _flatten(state["params"]), "m": _flatten(state["m"]),
                                "v": _flatten(state["v"]), "t": state["t"]})
-            rows = fit.mapInPandas(_epoch_fn(bc, p, epoch), _SHARD_OUT).collect()
+            rows = fit.groupBy("shard").applyInPandas(_epoch_fn(bc, p, epoch), _SHARD_OUT).collect()
             bc.unpersist()
-            state = _average(rows, state)
+            state = _average(sorted(rows, key=lambda r: r["shard"]), state)
             loss, val_loss = _losses(everything, state["params"], sc)
             history.append((epoch, loss, val_loss))
             if val_loss < best_loss:
@@ -198,10 +192,7 @@ def train(prepared: DataFrame, shards: int, stats, p: TrainParams) -> TrainResul
 
 
 def _epoch_fn(bc, p: TrainParams, epoch: int):
-    def run(batches):
-        pdf = _frame(batches)
-        if pdf.empty:
-            return
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("situation_id", kind="stable")
         shard = int(pdf["shard"].iloc[0])
         x = pdf[list(X_COLS)].to_numpy(dtype="float64")
@@ -210,9 +201,9 @@ def _epoch_fn(bc, p: TrainParams, epoch: int):
         state = {"params": _unflatten(s["params"]), "m": _unflatten(s["m"]), "v": _unflatten(s["v"]), "t": s["t"]}
         rng = np.random.default_rng([p.seed, epoch, shard])
         state = _adam_epoch(state, x, y, p, rng)
-        yield pd.DataFrame([{"shard": shard, "n": len(pdf), "t": state["t"],
-                             "params": _flatten(state["params"]), "m": _flatten(state["m"]),
-                             "v": _flatten(state["v"])}])
+        return pd.DataFrame([{"shard": shard, "n": len(pdf), "t": state["t"],
+                              "params": _flatten(state["params"]), "m": _flatten(state["m"]),
+                              "v": _flatten(state["v"])}])
     return run
 
 

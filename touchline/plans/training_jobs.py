@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import metrics, scaler, splits
-from ..operators.network import add_predictions, is_complete
+from ..operators.network import IncompleteModel, add_predictions, is_complete, model_rows
 from ..operators.training import TrainParams, prepare, train
-from ..session import run_dir
-from ..sources.model_store import save_model
+from ..session import run_dir, shared_dir
+from ..sources.model_store import load_model_rows, save_model
 from ..sources.sinks import write_table
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 from . import training_data_jobs
 from .model_jobs import DEFAULT_MODEL
 
@@ -37,9 +37,8 @@ class TrainedRun:
         self.stats = scaler.fit_scaler(train_rows)
         val = splits.validation_split(train_rows, "situation_id", 0.2, params.seed)
         fit_rows = write_table(val, f"{out_dir}/fit_validation")
-        prepared, shards = prepare(fit_rows, self.stats, params.seed, params.rows_per_shard, params.max_shards)
-        prepared = write_table(prepared, f"{out_dir}/prepared")
-        self.result = train(prepared, shards, self.stats, params)
+        prepared = write_table(prepare(fit_rows, self.stats, params), f"{out_dir}/prepared")
+        self.result = train(prepared, self.stats, params)
         self.split = split
 
     @property
@@ -96,30 +95,40 @@ def early_stopping(spark: SparkSession, data_dir: str, params: TrainParams | Non
 
 def train_match_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None,
                       out_dir: str | None = None, model_id: str | None = None) -> DataFrame:
-    """Train on the labelled generated situations; store data set, model and run metrics; return the run row."""
+    """Train on the labelled generated situations; store data set, model and run metrics; return the run row.
+
+    The metrics are also stored as a ``training_runs`` table, so ``run_metrics`` and ``run_summary`` read ``out_dir``
+    like any data folder.
+    """
     run, out = _run(spark, data_dir, out_dir, params)
     mid = model_id or f"press-net-seed{run.params.seed}"
     run_id = f"run-{mid}-{run.params.epochs}e"
     save_model(spark, run.network, mid, f"{out}/model")
     m = run.metrics(spark, run_id)
     m.coalesce(1).write.mode("overwrite").json(f"{out}/metrics_json")
+    write_table(m.select("run_id", F.lit(mid).alias("model_id"), F.current_timestamp().alias("written_ts"),
+                         F.to_json(F.struct(*RUN_COLS[1:])).alias("metrics_json")), table_path(out, "training_runs"))
     return spark.read.schema(m.schema).json(f"{out}/metrics_json")
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
                         params: TrainParams | None = None, out_dir: str | None = None) -> DataFrame:
-    """Reuse the stored model when complete; otherwise train one and store it under ``model_id``."""
+    """Reuse the stored model when complete; otherwise train one and store it under ``model_id``.
+
+    Trained models are kept in ``out_dir``/``model_id`` (``models`` in the shared folder by default), where later
+    calls and the scoring jobs (``model_path``) find them.
+    """
     t = Tables(spark, data_dir)
-    stored = t.model_params
-    out = out_dir or run_dir(spark, "models")
-    if is_complete(stored, model_id):
-        source = "loaded"
-        table = stored
+    path = f"{out_dir or shared_dir(spark) + '/models'}/{model_id}"
+    source = "loaded"
+    if is_complete(t.model_params, model_id):
+        rows = model_rows(t.model_params, model_id)
     else:
-        source = "trained"
-        run = TrainedRun(spark, t.situations, params or TrainParams(), f"{out}/training")
-        new_rows = run.network.to_rows(spark, model_id)
-        table = stored.filter(F.col("model_id") != model_id).unionByName(new_rows)
-        table = write_table(table, f"{out}/model_params")
-    n = table.filter(F.col("model_id") == model_id).count()
-    return spark.createDataFrame([(model_id, source, n)], "model_id string, source string, param_rows bigint")
+        try:
+            rows = load_model_rows(spark, path)
+        except IncompleteModel:
+            source = "trained"
+            run = TrainedRun(spark, t.situations, params or TrainParams(), run_dir(spark, "training"))
+            save_model(spark, run.network, model_id, path)
+            rows = load_model_rows(spark, path)
+    return spark.createDataFrame([(model_id, source, rows.count())], "model_id string, source string, param_rows bigint")
