@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ..session import run_dir
 from .word_pieces import BYTE_LEVEL_SPLIT, slices
 
 MAX_BITS = 18
@@ -140,35 +141,16 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n: int, symbols: np.ndarray, le
     return out.T.ravel()[:n]
 
 
-def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, key: str = "doc_id", end_id: int = END_ID) -> None:
-    """Encode every text, append ``end_id`` to each, and write the store to ``path`` in ascending key order.
-
-    A null text counts as empty and has only the end id. Texts are encoded twice, once to count ids over the whole
-    table and once to write them, which costs less than keeping all ids in between.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
-        for batch in slices(batches, "text"):
-            found = np.bincount(token_ids(batch["text"], tokenizer_path, end_id)[0])
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[:len(found)] += found
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"id": used.astype(np.int32), "n": total[used]})
-
-    counted = documents.select("text").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max([end_id, *(r["id"] for r in counted)]) + 1, np.int64)  # as long as the vocabulary at most
-    for r in counted:
-        counts[r["id"]] = r["n"]
-    lengths = code_lengths(counts)
-    codes, _ = canonical_codes(lengths)
-
+def _write_ids(documents: DataFrame, tokenizer_path: str, path: str, key: str, end_id: int) -> DataFrame:
+    """The documents' ids as plain integers, in the blocks of the store; written to ``path`` and read back."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first, keys, sizes, held = TaskContext.get().partitionId(), 0, [], [], []
 
         def block() -> pa.RecordBatch:
-            bits, marks = pack(np.concatenate(held), codes, lengths)
-            return pa.record_batch({"part": [part], "first_token": [first], "n_tokens": [sum(sizes)], "keys": [keys],
-                                    "sizes": [sizes], "checkpoints": [marks], "bits": [bits]}, schema=arrow)
+            ids = np.concatenate(held)
+            ids = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
+            return pa.record_batch({"part": [part], "first_token": [first], "n_tokens": [len(ids)], "keys": [keys],
+                                    "sizes": [sizes], "ids": [ids.tobytes()]}, schema=arrow)
 
         for batch in slices(batches, "text", max_bytes=1 << 20):
             ids, offsets = token_ids(batch["text"], tokenizer_path, end_id)
@@ -180,11 +162,52 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, key: str
             yield block()
 
     arrow = pa.schema({"part": pa.int32(), "first_token": pa.int64(), "n_tokens": pa.int64(), "keys": pa.list_(pa.int64()),
-                       "sizes": pa.list_(pa.int64()), "checkpoints": pa.list_(pa.int64()), "bits": pa.binary()})
-    spark = documents.sparkSession
+                       "sizes": pa.list_(pa.int64()), "ids": pa.binary()})
     (documents.select(F.col(key).cast("long"), "text").repartitionByRange(key).sortWithinPartitions(key, "text")
-     .mapInArrow(blocks, "part int, first_token long, n_tokens long, keys array<long>, sizes array<long>, "
-                         "checkpoints array<long>, bits binary").write.parquet(f"{path}/blocks"))
+     .mapInArrow(blocks, "part int, first_token long, n_tokens long, keys array<long>, sizes array<long>, ids binary")
+     .write.option("compression", "zstd").parquet(path))
+    return documents.sparkSession.read.parquet(path)
+
+
+def _plain(ids: pa.BinaryScalar, n: int) -> np.ndarray:
+    return np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // n}")
+
+
+def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, key: str = "doc_id", end_id: int = END_ID) -> None:
+    """Encode every text, append ``end_id`` to each, and write the store to ``path`` in ascending key order.
+
+    A null text counts as empty and has only the end id. Each text is encoded once: its ids are kept as plain integers
+    in the shared folder until the counts of the whole table have given the codes.
+    """
+    spark = documents.sparkSession
+    plain = _write_ids(documents, tokenizer_path, run_dir(spark, "plain_token_ids"), key, end_id)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            for ids, n in zip(batch["ids"], batch["n_tokens"].to_pylist()):
+                found = np.bincount(_plain(ids, n))
+                total = np.pad(total, (0, max(0, len(found) - len(total))))
+                total[:len(found)] += found
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"id": used.astype(np.int32), "n": total[used]})
+
+    counted = plain.select("ids", "n_tokens").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max([end_id, *(r["id"] for r in counted)]) + 1, np.int64)  # as long as the vocabulary at most
+    for r in counted:
+        counts[r["id"]] = r["n"]
+    lengths = code_lengths(counts)
+    codes, _ = canonical_codes(lengths)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (ids, n) in enumerate(zip(batch["ids"], batch["n_tokens"].to_pylist())):
+                bits, marks = pack(_plain(ids, n), codes, lengths)
+                row = batch.slice(i, 1).drop_columns(["ids"])
+                yield row.append_column("checkpoints", pa.array([marks])).append_column("bits", pa.array([bits]))
+
+    plain.mapInArrow(code, "part int, first_token long, n_tokens long, keys array<long>, sizes array<long>, "
+                           "checkpoints array<long>, bits binary").write.parquet(f"{path}/blocks")
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
 
