@@ -31,7 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     Uses the session's ``spark.checkpoint.dir`` when the cluster names one.
     Only when it is unset (local runs, tests) does it fall back to a folder
     under the session's warehouse directory and register that as the
-    checkpoint directory.
+    checkpoint directory. On a cluster that folder may be local to one machine,
+    so there an unset folder is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
@@ -40,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     if sc_dir:
         # getCheckpointDir returns a per-application sub folder; use its parent.
         return sc_dir.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster shares")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]
