@@ -44,6 +44,15 @@ def test_copies_share_a_class_and_other_texts_stand_alone(spark):
     assert got == {i: i for i in [*range(20), 300, 301, 302, 303]} | {100 + i: i % 5 for i in range(60)} | {200: 7, 304: 303}
 
 
+def test_copies_among_templated_pages_share_a_class(spark):
+    # Made-up pages of one template, about 0.75 alike. Twenty have one partner that is more than 0.8 alike.
+    template = [f"t{i}" for i in range(400)]
+    rows = [(i, " ".join([*template, *(f"p{i}x{k}" for k in range(66))])) for i in range(600)]
+    rows += [(1000 + i, " ".join([*template, *(f"p{i}x{k}" for k in range(20)), *(f"q{i}x{k}" for k in range(46))])) for i in range(20)]
+    got = dict(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {i: i for i in range(600)} | {1000 + i: i for i in range(20)}
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, " ".join(random.choices(WORDS, k=40))) for i in range(30)]
     noise = " ".join(random.choices(WORDS, k=50))

@@ -10,7 +10,7 @@ Lines with equal words are merged before the join, so a line that millions of do
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +37,16 @@ SURE = 8
 LONG, SHARED = 64, 4
 
 
-def _slot(words: np.ndarray) -> np.ndarray:
+def slot_of(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def word_frequencies(documents: DataFrame) -> np.ndarray:
-    """How often the words of each slot occur in the whole corpus."""
+def word_frequencies(documents: DataFrame, hashes: Callable = word_hashes) -> np.ndarray:
+    """How often the words of each slot occur in the whole corpus; or other parts of the texts that ``hashes`` gives."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in slices(batches, "text"):
-            total += np.bincount(_slot(word_hashes(batch["text"])[0]), minlength=len(total))
+            total += np.bincount(slot_of(hashes(batch["text"])[0]), minlength=len(total))
         blocks = total.reshape(-1, 1 << BLOCK_BITS)
         yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "counts": [b.tobytes() for b in blocks]})
 
@@ -80,7 +80,7 @@ def _lines(documents: DataFrame, frequencies: np.ndarray | None = None) -> DataF
             out = {"place": place[line[first]], "key": key.view(np.int64)}
             if frequencies is not None:
                 # One sort puts lines, word frequencies and words in order: 24, 8 and 32 bits.
-                joined = np.unique((line.astype(np.uint64) << np.uint64(40)) | (scale[_slot(words)] << np.uint64(32))
+                joined = np.unique((line.astype(np.uint64) << np.uint64(40)) | (scale[slot_of(words)] << np.uint64(32))
                                    | (words & np.uint64(0xFFFFFFFF)))
                 ends = np.searchsorted(joined >> np.uint64(40), np.append(line[first], len(place))) * 4
                 out["words"] = pa.Array.from_buffers(pa.binary(), len(first), [

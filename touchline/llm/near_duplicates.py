@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.sinks import write_table
+from .line_dedup import slot_of, word_frequencies
 from .shingles import by_row, mix, set_similarity, shingle_hashes, word_hashes
 from .word_pieces import slices
 
@@ -29,6 +30,13 @@ _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
 _POISSON = (np.minimum(_POISSON, 1 - 2 ** -53) * 2.0 ** 64).astype(np.uint64)
 
 
+def _without_repeats(shingles: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, where equal ones are neighbours."""
+    new = np.ones(len(text), bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
+    return shingles[new], text[new]
+
+
 def dart_signatures(shingles: np.ndarray, text: np.ndarray, texts: int, k: int = BANDS * ROWS) -> np.ndarray:
     """A (texts, k) table of the lowest dart per coordinate, from each text's shingles with repeats."""
     shingles, text = by_row(shingles, text)
@@ -106,6 +114,81 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             return labels
 
 
+def _all_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_hashes(*word_hashes(texts))
+
+
+def _rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text (``id``, ``class_id``, ``text``), one of which any similar text has among its own.
+
+    Sets of m and n shingles that are similar share at least ``similarity`` * max(m, n) of them, so in an order that
+    all texts share, their first common shingle comes before the rest of that size. ``number`` is its place.
+    """
+    scale = (4 * np.log2(word_frequencies(texts, _all_shingles) + 1)).astype(np.uint8)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            shingles, text = _all_shingles(batch["text"])
+            order = np.lexsort((shingles, scale[slot_of(shingles)], text))
+            shingles, text = _without_repeats(shingles[order], text[order])
+            size = np.bincount(text, minlength=batch.num_rows)
+            number = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+            rare = number <= (size - np.ceil(similarity * size - 1e-9).astype(np.int64))[text]
+            row = pa.array(text[rare])
+            yield pa.record_batch({"id": batch["id"].take(row), "class_id": batch["class_id"].take(row),
+                                   "shingle": shingles[rare].view(np.int64), "number": number[rare], "size": size[text[rare]]})
+
+    return texts.select("id", "class_id", "text").mapInArrow(run, "id long, class_id long, shingle long, number long, size long")
+
+
+def _pairs_across(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts of different classes (``id``, ``other``, ``other_class``) that may be similar.
+
+    Of each pair under a shingle, one text is outside the shingle's largest class. Only such texts look for partners,
+    so the members of a large class are not compared with each other.
+    """
+    largest = (rare.groupBy("shingle", "class_id").count().groupBy("shingle")
+               .agg(F.max_by("class_id", "count").alias("largest"), F.count("*").alias("classes")).filter("classes > 1"))
+    few = rare.join(largest, "shingle").filter("class_id != largest").drop("classes")
+    others = rare.toDF("other", "other_class", "shingle", "other_number", "other_size")
+    sizes = F.col("size") + F.col("other_size")
+    # All shingles before the first common one are missing in the other text.
+    most_missing = sizes - 2 * F.ceil(sizes * (similarity / (1 + similarity)) - 1e-9)
+    return (few.join(others, "shingle")
+            .filter((F.col("class_id") != F.col("other_class")) & (F.col("number") + F.col("other_number") <= most_missing)
+                    & ((F.col("other_class") == F.col("largest")) | (F.col("id") < F.col("other"))))
+            .groupBy("id", "other").agg(F.first("other_class").alias("other_class"), F.min(F.col("number") + F.col("other_number")).alias("missing")))
+
+
+def _united(classes: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+    """``classes`` after uniting those that a pair in ``found`` links."""
+    ends = classes.select("id", "class_id")
+    links = (found.join(ends.toDF("a", "class_a"), "a").join(ends.toDF("b", "class_b"), "b")
+             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).filter("a != b"))
+    united = connected(links, folder).toDF("class_id", "united")
+    return write_table(classes.join(united, "class_id", "left").select(
+        "digest", "id", F.coalesce("united", "class_id").alias("class_id")), f"{folder}/classes")
+
+
+def _settled(classes: DataFrame, placed: DataFrame, documents: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """``classes`` after comparing the texts that share a bucket (``placed``: ``id``, ``bucket``) across classes."""
+    placed = placed.select("id", "bucket").join(classes.select("id", "class_id"), "id")
+    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low != high")
+    unsettled = placed.join(mixed, "bucket", "left_semi").select("id", "class_id").distinct()
+    texts = write_table(documents.select(F.col("doc_id").alias("id"), "text").join(unsettled, "id"), f"{folder}/unsettled")
+    if texts.isEmpty():
+        return classes
+    rare = write_table(_rare_shingles(texts, similarity), f"{folder}/rare")
+    pairs = write_table(_pairs_across(rare, similarity), f"{folder}/across")
+    # One pair for each text and class often unites them; then the other pairs need no look at the texts.
+    first = pairs.groupBy("id", "other_class").agg(F.min_by("other", "missing").alias("b")).select(F.col("id").alias("a"), "b")
+    classes = _united(classes, write_table(_similar(first, documents, similarity), f"{folder}/first"), f"{folder}/united1")
+    now = classes.select("id", "class_id")
+    rest = (pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).join(now.toDF("a", "class_a"), "a")
+            .join(now.toDF("b", "class_b"), "b").filter("class_a != class_b").select("a", "b"))
+    return _united(classes, write_table(_similar(rest, documents, similarity), f"{folder}/rest"), f"{folder}/united2")
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: the smallest id among the documents it is linked to.
 
@@ -115,14 +198,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     Equal texts are merged first. In each bucket every text is compared with one leader, the text that shares most
     buckets with others: of many copies that each differ a little, that is their common original. Texts that do not
     match their leader meet again under a new one, until a round finds no link. So the number of pairs follows the
-    number of texts, however large a group is.
+    number of texts, however large a group of copies is. Texts of different classes that still share a bucket are
+    then joined on their rarest shingles, which misses no similar pair.
     """
     folder = run_dir(documents.sparkSession, "near_duplicates")
     signed = write_table(_signed(documents), f"{folder}/signed")
     texts = write_table(signed.groupBy("digest").agg(F.min_by("buckets", "doc_id").alias("buckets"), F.min("doc_id").alias("id")), f"{folder}/texts")
     placed = texts.select("id", F.explode("buckets").alias("bucket"))
     shared = write_table(placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), f"{folder}/shared")
-    open_rows = write_table(placed.join(shared, "bucket"), f"{folder}/open0")
+    open_rows = crowded = write_table(placed.join(shared, "bucket"), f"{folder}/open0")
+    once = documents.dropDuplicates(["doc_id"])
     links, step = None, 0
     while True:
         step += 1
@@ -132,7 +217,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
             "bucket", F.negate("leader.id").alias("leader")), f"{folder}/leaders{step}")
         rows = open_rows.join(leaders, "bucket").filter("id != leader")
         pairs = rows.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        found = write_table(_similar(pairs, documents.dropDuplicates(["doc_id"]), similarity), f"{folder}/found{step}")
+        found = write_table(_similar(pairs, once, similarity), f"{folder}/found{step}")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -142,7 +227,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     if links is not None:
         labels = connected(links, folder)
         classes = texts.select("digest", "id").join(labels, "id", "left").select("digest", "id", F.coalesce("class_id", "id").alias("class_id"))
-    classes = write_table(classes, f"{folder}/classes")
+    classes = _settled(write_table(classes, f"{folder}/classes"), crowded, once, similarity, folder)
     known = signed.join(classes, "digest").select("doc_id", "class_id")
     return documents.select("doc_id").join(known.dropDuplicates(["doc_id"]), "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
