@@ -53,6 +53,13 @@ def test_copies_among_templated_pages_share_a_class(spark):
     assert got == {i: i for i in range(600)} | {1000 + i: i for i in range(20)}
 
 
+def test_repeated_passages_do_not_part_copies(spark):
+    articles = [" ".join(random.choices(WORDS, k=120)) for _ in range(20)]
+    rows = [*enumerate(articles), *((100 + i, f"{x}\n{x}\n{x}") for i, x in enumerate(articles))]
+    got = dict(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {i: i % 100 for i, _ in rows}
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, " ".join(random.choices(WORDS, k=40))) for i in range(30)]
     noise = " ".join(random.choices(WORDS, k=50))

@@ -1,9 +1,9 @@
-"""Near-duplicate documents: weighted MinHash signatures from darts, banded buckets, exact checks, classes.
+"""Near-duplicate documents: MinHash signatures from darts, banded buckets, exact checks, classes.
 
-A document is a weighted set of five-word shingles, the weight being how often a shingle occurs. Darts fall on the
-plane of (weight, rank) of each shingle at a fixed density, the same in every document, and each belongs to one of
-the signature's coordinates. A document keeps, per coordinate, the dart of lowest rank within its weights. Two
-documents agree in a coordinate with a probability equal to their weighted Jaccard similarity.
+A document is a set of five-word shingles, each of weight one however often it occurs. Darts fall on the plane of
+(weight, rank) of each shingle at a fixed density, the same in every document, and each belongs to one of the
+signature's coordinates. A document keeps, per coordinate, the dart of lowest rank within its weights. Two documents
+agree in a coordinate with a probability equal to the Jaccard similarity of their sets, which the exact check tests.
 """
 
 from __future__ import annotations
@@ -38,13 +38,9 @@ def _without_repeats(shingles: np.ndarray, text: np.ndarray) -> tuple[np.ndarray
 
 
 def dart_signatures(shingles: np.ndarray, text: np.ndarray, texts: int, k: int = BANDS * ROWS) -> np.ndarray:
-    """A (texts, k) table of the lowest dart per coordinate, from each text's shingles with repeats."""
-    shingles, text = by_row(shingles, text)
-    at = np.arange(len(text))
-    new = np.ones(len(text), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
-    repeat = at - np.maximum.accumulate(np.where(new, at, 0))  # the n-th copy is the n-th unit of weight
-    region = mix(shingles + repeat.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    """A (texts, k) table of the lowest dart per coordinate, from each text's shingles; repeats do not count."""
+    shingles, text = _without_repeats(*by_row(shingles, text))
+    region = mix(shingles)
     # Ranks are searched strip by strip of height one. Light texts need more strips for the same number of darts.
     strips = np.maximum(1, np.ceil(k * (math.log(k) + SPARE) / np.maximum(np.bincount(text, minlength=texts), 1))).astype(np.int64)
     each = strips[text]
