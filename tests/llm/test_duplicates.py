@@ -35,6 +35,16 @@ def test_repeated_lines_are_those_like_an_earlier_line(spark):
     assert left[0] == texts[0] and left[200] is None and left[201] == "" and 203 not in left
 
 
+def test_templated_lines_find_their_one_repeat(spark):
+    # Made-up lines: one rare word each family, and a common word that differs from line to line.
+    families = [[f"rare{k} home {x}" for x in random.sample(WORDS, 300)] for k in range(10)]
+    repeats = [f"{x[-1].split()[-1]} home rare{k}" for k, x in enumerate(families)]
+    rows = [(0, "\n".join(" ".join(WORDS) for _ in range(600)))]
+    rows += [(1 + i, line) for i, line in enumerate([*sum(families, []), *repeats])]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.doc_id} == set(range(3001, 3011))
+
+
 def test_copies_share_a_class_and_other_texts_stand_alone(spark):
     originals = [random.choices(WORDS, k=120) for _ in range(20)]
     rows = [(i, " ".join(x)) for i, x in enumerate(originals)]

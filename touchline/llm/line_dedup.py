@@ -116,12 +116,15 @@ def _prefixes(distinct: DataFrame, similarity: float) -> DataFrame:
 
 
 def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a prefix word and may be similar.
+    """Pairs of lines that share a prefix word and may be similar, and whether other pairs were left out for one.
 
     A bitmap gives a lower bound on how many words two sets do not share. A line with an earlier line clearly within
-    the limit needs only that one pair; any other line gets a pair with each line within the limit.
+    the limit gets only that one pair at first, marked ``alone``; any other line gets a pair with each line within the
+    limit. Where ``prefixes`` has a column ``open``, only the lines it marks are compared, and get all their pairs.
     """
-    def compare(word, place, shape, bits) -> Iterator[pa.RecordBatch]:
+    chosen = "open" in prefixes.columns
+
+    def compare(word, place, shape, bits, *marks) -> Iterator[pa.RecordBatch]:
         number, size = shape >> 32, shape & 0xFFFFFFFF
 
         def steps(at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -137,21 +140,27 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
                 near = (number[at] + number[before] <= limit + np.where(both_long, 2 * (SHARED - 1), 0)) & (apart <= limit)
                 yield at[near], before[near], apart[near], limit[near]
 
-        sure, found = np.full(len(word), -1), np.zeros(len(word), bool)
-        for at, before, apart, limit in steps(np.arange(len(word))):
-            found[at] = True
-            clear = apart <= np.minimum(SURE, limit // 3)
-            sure[at[clear]] = before[clear]
-        clear = np.flatnonzero(sure >= 0)
-        yield pa.record_batch({"later": place[clear], "earlier": place[sure[clear]], "words": np.full(len(clear), SHARED)})
-        for at, before, _, _ in steps(np.flatnonzero(found & (sure < 0))):
-            alone = np.minimum(size[at], size[before]) < LONG  # one shared word is enough
-            yield pa.record_batch({"later": place[at], "earlier": place[before], "words": np.where(alone, SHARED, 1)})
+        if chosen:
+            rest = np.flatnonzero(marks[0])
+        else:
+            sure, found = np.full(len(word), -1), np.zeros(len(word), bool)
+            for at, before, apart, limit in steps(np.arange(len(word))):
+                found[at] = True
+                clear = apart <= np.minimum(SURE, limit // 3)
+                sure[at[clear]] = before[clear]
+            clear = np.flatnonzero(sure >= 0)
+            yield pa.record_batch({"later": place[clear], "earlier": place[sure[clear]], "words": np.full(len(clear), SHARED),
+                                   "alone": np.ones(len(clear), bool)})
+            rest = np.flatnonzero(found & (sure < 0))
+        for at, before, _, _ in steps(rest):
+            short = np.minimum(size[at], size[before]) < LONG  # one shared word is enough
+            yield pa.record_batch({"later": place[at], "earlier": place[before], "words": np.where(short, SHARED, 1),
+                                   "alone": np.zeros(len(at), bool)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
             cut = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0  # the last word may go on in the next batch
             yield from compare(*(x[:cut] for x in held))
@@ -160,8 +169,17 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
             yield from compare(*held)
 
     return (prefixes.repartition("word").sortWithinPartitions("word", "place")
-            .mapInArrow(run, "later long, earlier long, words long")
-            .groupBy("later", "earlier").agg(F.sum("words").alias("words")).filter(F.col("words") >= SHARED).drop("words"))
+            .mapInArrow(run, "later long, earlier long, words long, alone boolean")
+            .groupBy("later", "earlier").agg(F.sum("words").alias("words"), F.max("alone").alias("alone"))
+            .filter(F.col("words") >= SHARED).drop("words"))
+
+
+def _open_prefixes(distinct: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The prefix rows of all words that ``lines`` (``later``) have in their prefixes, with those lines marked ``open``."""
+    own = _prefixes(distinct.join(lines, distinct["place"] == lines["later"], "left_semi"), similarity)
+    return (_prefixes(distinct, similarity).join(own.select("word").distinct(), "word", "left_semi")
+            .join(lines.withColumn("open", F.lit(True)), F.col("place") == F.col("later"), "left")
+            .select("word", "place", "shape", "bits", F.coalesce("open", F.lit(False)).alias("open")))
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
@@ -187,6 +205,11 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     distinct = write_table(lines.groupBy("key").agg(F.min("place").alias("place"), F.min_by("words", "place").alias("words")), f"{folder}/distinct")
     pairs = write_table(_candidates(_prefixes(distinct, similarity), similarity), f"{folder}/pairs")
     similar = write_table(_similar(pairs, distinct, similarity), f"{folder}/similar")
+    # A line whose only pair under some word was not similar after all may still repeat another line there.
+    unsettled = write_table(pairs.filter("alone").select("later").distinct().join(similar, "later", "left_anti"), f"{folder}/unsettled")
+    if not unsettled.isEmpty():
+        pairs = write_table(_candidates(_open_prefixes(distinct, unsettled, similarity), similarity), f"{folder}/other_pairs")
+        similar = similar.union(write_table(_similar(pairs, distinct, similarity), f"{folder}/other_similar"))
     first = write_table(distinct.select("key", "place").join(similar, distinct["place"] == similar["later"], "left")
                         .select("key", F.when(F.col("later").isNull(), F.col("place")).alias("kept")), f"{folder}/first")
     gone = _lines(documents).join(first, "key").filter("kept is null or kept != place")
