@@ -82,6 +82,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_any_case(spark):
+    item = "Die Große Straße führt über ΟΔΟΣ zum Stadion und the home side kicks off at noon on Sunday"
+    rows = [(1, f"x {item.upper()} y"), (2, item.lower()), (3, item), (4, "THE HOME SIDE")]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, 1, 0), (2, 7, 0, 0), (3, 7, 0, 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_classes(none).count() == 0

@@ -4,6 +4,8 @@ The search works in item-sized windows. A random-walk embedding (Chakraborty, Go
 window and an item to word strings whose Hamming distance follows their edit distance; windows that agree with an
 item in a few sampled places become candidates, over several independent walks. The exact edit distance decides.
 
+Case does not count: both sides are case-folded before their words are hashed.
+
 Windows are laid only where a document shares three words in a row with an item. A match within the allowed
 distance always has such a run (see ``MIN_WORDS``), so this skips nothing.
 """
@@ -33,6 +35,11 @@ WALKS, SAMPLES, PLACES = 6, 6, 3
 BLOCK = 20_000
 
 
+def folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of the texts without their case."""
+    return word_hashes(pa.array([t and t.casefold() for t in texts.to_pylist()], pa.large_string()))
+
+
 def allowed_edits(words: np.ndarray) -> np.ndarray:
     return np.where(words >= MIN_WORDS, words * MAX_EDITS, words // 7).astype(np.int64)
 
@@ -130,7 +137,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(items: Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text", 2 << 20):
-                rows = items.matches(*word_hashes(batch["text"]))
+                rows = items.matches(*folded_words(batch["text"]))
                 number, item, start, edits = (np.array(x, np.int64) for x in zip(*rows)) if rows else [np.zeros(0, np.int64)] * 4
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(number)), "item_id": items.ids[item],
                                        "start": start, "edits": edits})
@@ -138,7 +145,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     schema, out = "doc_id long, item_id long, start long, edits long", None
     for ids, texts in _blocks(benchmark):
-        words, offsets = word_hashes(pa.array(texts, pa.string()))
+        words, offsets = folded_words(pa.array(texts, pa.string()))
         filled = np.diff(offsets) > 0
         items = Items(np.array(ids, np.int64)[filled], words, np.unique(offsets))
         part = documents.select("doc_id", "text").mapInArrow(search(items), schema)
