@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of public licence texts and notices, by identifier.
+#: A sentence ends at a full stop, colon, semicolon, question or exclamation mark before white space.
+SENTENCE_END = r"(?<=[.:;?!])\s+"
+#: A line without letters and digits, such as the bare comment mark between two paragraphs of a file header.
+BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+#: A line that names a copyright holder. It seldom ends in a full stop, and the licence may follow on the next line.
+COPYRIGHT_LINE = r"(?im)^([^\p{L}\p{N}\n]*+copyright[^\p{L}\p{N}\n]*+(?:c\)|\d{4})[^\n]*+)\n"
+#: Passages of public licence texts and notices, by identifier. They are split like the documents.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-notice-long": 'Licensed under the Apache License, Version 2.0 (the "License");',
@@ -33,7 +41,7 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
 }
-#: Sentences that show a licence when they follow each other in a document, with no other known sentence between.
+#: Passages that show a licence when they follow each other in a document, with no other known sentence between.
 RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-notice-long", "apache-compliance"]),
@@ -58,10 +66,11 @@ def normalised(sentence: Column) -> Column:
 def sentences_of(text: Column) -> Column:
     """The text's sentences read in two ways: across line ends, for wrapped licence texts, and line by line.
 
-    A sentence ends at a full stop, colon, semicolon, question or exclamation mark before white space.
+    Blank lines and lines that name a copyright holder end a sentence in both.
     """
     text = F.coalesce(text, F.lit(""))
-    return F.array(F.split(text, r"(?<=[.:;?!])\s+"), F.split(text, r"(?<=[.:;?!])\s+|\n"))
+    wrapped = F.regexp_replace(text, COPYRIGHT_LINE, "$1\n\n")
+    return F.array(F.split(wrapped, f"{SENTENCE_END}|{BLANK_LINE}"), F.split(text, rf"{SENTENCE_END}|\n"))
 
 
 def scan_licenses(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -69,9 +78,11 @@ def scan_licenses(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Documents without a match, null and empty texts give no row; repeated rows count as one document.
     """
-    known = (documents.sparkSession.createDataFrame(list(SENTENCES.items()), "id string, text string")
+    parts = {name: [(f"{name}.{i}", x) for i, x in enumerate(re.split(SENTENCE_END, text))] for name, text in SENTENCES.items()}
+    known = (documents.sparkSession.createDataFrame(sum(parts.values(), []), "id string, text string")
              .select("id", normalised(F.col("text")).alias("sentence")))
-    rules = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(f"|{'|'.join(ids)}|").alias("ids")) for name, ids in RULES])
+    rules = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(f"|{'|'.join(i for x in ids for i, _ in parts[x])}|").alias("ids"))
+                      for name, ids in RULES])
     read = documents.select(key, F.posexplode(sentences_of(F.col("text"))).alias("reading", "sentences"))
     sentences = read.select(key, "reading", F.posexplode("sentences").alias("position", "sentence"))
     found = (sentences.withColumn("sentence", normalised(F.col("sentence"))).join(F.broadcast(known), "sentence")
