@@ -34,6 +34,12 @@ def test_backoff_scores_match_a_direct_count(documents):
         assert got[i].score == (pytest.approx(sum(logs) / len(logs)) if logs else None)
 
 
+def test_every_word_has_its_own_count(spark):
+    rows = [(i, " ".join(f"word{i}x{k}" for k in range(1000))) for i in range(30)]
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.score for r in got] == pytest.approx([math.log(language_model.BACKOFF / 30_000)] * 30, rel=1e-6)
+
+
 def test_quality_measurements_match_a_direct_count(documents):
     judged = quality.quality_rules(documents, quality.ratio_table(documents, documents.select("doc_id").limit(5)))
     for r in judged.collect():

@@ -3,8 +3,9 @@
 The score of a word is its share among the words that follow its predecessor in the rest of the corpus; where no other
 document has that pair, it is ``BACKOFF`` times the word's own share. A document's score is the mean logarithm.
 
-Pairs meet their counts by hash: every task packs its pairs into one row per bucket, a bucket holds all occurrences of
-its pairs, and partial sums go back to the documents. Word counts live in a table of fixed size.
+Documents are dealt into chunks. The words of all chunks are counted in a table with a row per word, and each chunk gets
+the counts of its own words back. Pairs meet by hash: every chunk packs its pairs, with their words' counts, into one row
+per bucket, a bucket holds all occurrences of its pairs, and partial sums go back to the documents.
 """
 
 from __future__ import annotations
@@ -17,27 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .line_dedup import SLOT_BITS, word_frequencies
+from ..session import run_dir
+from ..sources.sinks import write_table
 from .shingles import mix, word_hashes
-from .word_pieces import slices
 
 BACKOFF = 0.4
 #: Sets the number of buckets, so that a bucket's size does not grow with the corpus.
 PAIRS_PER_BUCKET = 2_000_000
-_SLOT = np.uint64((1 << SLOT_BITS) - 1)
+#: Sets the number of chunks, so that a chunk's size does not grow with the corpus.
+BYTES_PER_CHUNK = 8 << 20
 
 
 def pair_keys(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key per pair of neighbouring words and its text's number. A key holds both words' slots and 24 more hash bits."""
+    """A key per pair of neighbouring words, and the place of its first word."""
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    inside = text[1:] == text[:-1]
-    first, second = words[:-1][inside], words[1:][inside]
-    slots = (first >> np.uint64(64 - SLOT_BITS)) << np.uint64(SLOT_BITS) | (second >> np.uint64(64 - SLOT_BITS))
-    return slots << np.uint64(24) | (mix(first * np.uint64(3) + second) >> np.uint64(40)), text[1:][inside]
+    first = np.flatnonzero(text[1:] == text[:-1])
+    return mix(words[first] * np.uint64(3) + words[first + 1]), first
 
 
-def pair_scores(keys: np.ndarray, docs: np.ndarray, words: np.ndarray, total: int) -> np.ndarray:
-    """The logarithmic score of each pair, given every occurrence of the pairs in the corpus; in the order (key, doc)."""
+def pair_scores(keys: np.ndarray, docs: np.ndarray, context: np.ndarray, word: np.ndarray, total: int) -> np.ndarray:
+    """The logarithmic score of each pair, given every occurrence of the pairs in the corpus; in the order (key, doc).
+
+    ``context`` and ``word`` are the counts of each pair's first and second word.
+    """
     def run_lengths(new: np.ndarray) -> np.ndarray:
         starts = np.flatnonzero(new)
         sizes = np.diff(np.append(starts, len(new)))
@@ -45,8 +48,6 @@ def pair_scores(keys: np.ndarray, docs: np.ndarray, words: np.ndarray, total: in
 
     new_key = np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0
     others = run_lengths(new_key) - run_lengths(new_key | (np.diff(docs, prepend=-1) != 0))
-    context = words[(keys >> np.uint64(24 + SLOT_BITS)).astype(np.int64)]
-    word = words[((keys >> np.uint64(24)) & _SLOT).astype(np.int64)]
     return np.log(np.where(others > 0, others / context, BACKOFF * word / total))
 
 
@@ -55,31 +56,46 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     Rows that repeat an id count as one document, scored over all their texts.
     """
-    words = word_frequencies(documents)
-    total = int(words.sum())
+    folder = run_dir(documents.sparkSession, "language_model")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / BYTES_PER_CHUNK) or 1)).alias("chunk")
+    chunked = documents.select(chunk, "doc_id", "text")
+
+    def count(table: pa.Table) -> pa.Table:
+        words, n = np.unique(word_hashes(table["text"].combine_chunks())[0], return_counts=True)
+        return pa.table({"chunk": np.full(len(words), table["chunk"][0].as_py()), "word": words.view(np.int64), "n": n})
+
+    used = write_table(chunked.groupBy("chunk").applyInArrow(count, "chunk long, word long, n long"), f"{folder}/used")
+    words = write_table(used.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
+    total = words.agg(F.sum("n")).first()[0] or 0
     buckets = math.ceil(total / PAIRS_PER_BUCKET) or 1
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            keys, text = pair_keys(*word_hashes(batch["text"]))
-            bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            keys, docs = keys[order], batch["doc_id"].to_numpy()[text[order]]
-            used = np.flatnonzero(np.diff(cuts))
-            yield pa.record_batch({"bucket": used.astype(np.int32), "keys": [keys[cuts[b]:cuts[b + 1]].tobytes() for b in used],
-                                   "docs": [docs[cuts[b]:cuts[b + 1]].tobytes() for b in used]},
-                                  schema=pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "docs": pa.binary()}))
+    def pack(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        words, offsets = word_hashes(texts["text"].combine_chunks())
+        known = counts["word"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        count = counts["n"].to_numpy().astype(np.float32)[order][np.searchsorted(known[order], words)] if len(words) else np.zeros(0, np.float32)
+        keys, first = pair_keys(words, offsets)
+        docs = np.repeat(texts["doc_id"].to_numpy(), np.diff(offsets))
+        bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        filled, first = np.flatnonzero(np.diff(cuts)), first[order]
+        columns = {"keys": keys[order], "docs": docs[first], "context": count[first], "word": count[first + 1]}
+        return pa.table({"bucket": pa.array(filled, pa.int32())} | {
+            name: pa.array([x[cuts[b]:cuts[b + 1]].tobytes() for b in filled], pa.binary()) for name, x in columns.items()})
 
     def score(table: pa.Table) -> pa.Table:
-        keys, docs = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-                      for name, kind in (("keys", np.uint64), ("docs", np.int64)))
+        keys, docs, context, word = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]]) for name, kind in (
+            ("keys", np.uint64), ("docs", np.int64), ("context", np.float32), ("word", np.float32)))
         order = np.lexsort((docs, keys))
-        scores = pair_scores(keys[order], docs[order], words, total)
+        scores = pair_scores(keys[order], docs[order], context[order].astype(float), word[order].astype(float), total)
         ids, at = np.unique(docs[order], return_inverse=True)
         return pa.table({"doc_id": ids, "n": np.bincount(at), "s": np.bincount(at, weights=scores)})
 
-    sums = (documents.select("doc_id", "text").mapInArrow(pack, "bucket int, keys binary, docs binary")
+    counts = used.select("chunk", "word").join(words, "word").select("chunk", "word", "n")
+    sums = (chunked.groupBy("chunk").cogroup(counts.groupBy("chunk"))
+            .applyInArrow(pack, "bucket int, keys binary, docs binary, context binary, word binary")
             .groupBy("bucket").applyInArrow(score, "doc_id long, n long, s double")
             .groupBy("doc_id").agg(F.sum("n").alias("n_pairs"), (F.sum("s") / F.sum("n")).alias("score")))
     return documents.select("doc_id").join(sums, "doc_id", "left").select("doc_id", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), "score")
