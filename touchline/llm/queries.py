@@ -6,14 +6,14 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from . import (decontamination, html_text, language_model, licenses, line_dedup, near_duplicates, quality, token_store, warc,
-               word_pieces)
+from . import (decontamination, html_text, language_model, licenses, line_dedup, near_duplicates, quality, secret_scan,
+               token_alignment, token_store, warc, whitening, word_pieces)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,38 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's mean log score under a word-pair model of all other documents."""
     return language_model.score_documents(read(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, how they line up, and how common their links are in the corpus."""
+    return token_alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"),
+                                        tokenizer("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's whitened coordinates, one row for each of the first principal components."""
+    vectors = read(spark, data_dir, "embeddings")
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(fitted.moments.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.lit(fitted.explained)[F.col("i")].alias("explained"),
+                       F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each base kind, a digest of those, and the places of all."""
+    found = secret_scan.find_secrets(read(spark, data_dir, "documents"))
+    base = [r.kind for r in secret_scan.BASE_RULES]
+
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(written(of(*base)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
