@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.functions.formulas import FEATURES
-from touchline.operators import network, splits
+from touchline.functions.formulas import FEATURES, TRAINING_RANGES
+from touchline.operators import dataset, network, splits
 from touchline.operators.network import IncompleteModel, Network, load_network
 from touchline.operators.scaler import apply_scaler, fit_scaler
 from touchline.operators.training import TARGETS, TrainParams, _gradients, glorot_init, prepare
 from touchline.plans import ingest_jobs, model_jobs, training_data_jobs, training_jobs
+from touchline.sources import clean
 from touchline.sources.model_store import load_model, load_model_rows, save_model
 from touchline.sources.tables import Tables
 
@@ -153,3 +154,29 @@ def test_fit_rows_are_bounded_and_the_rest_still_counts(spark):
         sizes = {r["shard"]: r["count"] for r in got}
         assert sum(sizes.values()) == 3000 and {0, 1, 2, 3} <= sizes.keys() <= {None, 0, 1, 2, 3}
         assert sum(n for shard, n in sizes.items() if shard is not None) == pytest.approx(expected, rel=0.15)
+
+
+def test_retrain_and_score_trains_once(spark, sf001, tmp_path, monkeypatch):
+    out = str(tmp_path / "models")
+    first = training_jobs.retrain_and_score(spark, sf001, "cup-net", out_dir=out)
+    rows = sorted(first.collect())
+    live = clean.unique_situations(Tables(spark, sf001).situations.filter("source = 'live'"))
+    assert [r["situation_id"] for r in rows] == sorted(r["situation_id"] for r in live.select("situation_id").collect())
+    assert {r["model_id"] for r in rows} == {"cup-net"}
+    runs = ingest_jobs.run_metrics(spark, f"{out}/cup-net").collect()
+    assert len(runs) == 1 and runs[0]["model_id"] == "cup-net" and runs[0]["pass_accuracy"] >= 0.95
+    assert ingest_jobs.run_summary(spark, f"{out}/cup-net").first()["summary"].startswith("ANN trained | accuracy ")
+    # Inside the training ranges, predictions stay close to the formulas that the labels come from.
+    labels = dataset.labelled_situations(Tables(spark, sf001).situations)
+    for name, (low, high) in TRAINING_RANGES.items():
+        labels = labels.filter(F.col(name).between(low, high))
+    errors = first.join(labels, "situation_id").select(*[
+        F.avg(F.abs(F.col(f"pred_{c}") - F.col(c))) for c in ("pass_success", "goal_probability", "fatigue_risk")]).first()
+    assert sum(errors) / 3 <= 0.05
+
+    def no_training(*_, **__):
+        raise AssertionError("a stored model was not reused")
+
+    monkeypatch.setattr(training_jobs, "TrainedRun", no_training)
+    again = training_jobs.retrain_and_score(spark, sf001, "cup-net", TrainParams(epochs=1), out)
+    assert sorted(again.collect()) == rows

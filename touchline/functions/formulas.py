@@ -94,6 +94,13 @@ def distance_from_goal(x: Column, team: Column) -> Column:
     return clip(F.abs(goal_x(team) - x) / F.lit(pitch.PITCH_LENGTH) * F.lit(55.0), 1.0, 55.0)
 
 
+def pitch_cell(x: Column, y: Column) -> tuple[Column, Column]:
+    """(cell_x, cell_y) of a position on the pitch. A shared edge belongs to the larger cell, a far edge to the last one."""
+    cell_x = F.floor((x - F.lit(pitch.PITCH_X_MIN)) / F.lit(pitch.CELL_WIDTH))
+    cell_y = F.floor((y - F.lit(pitch.PITCH_Y_MIN)) / F.lit(pitch.CELL_HEIGHT))
+    return (F.least(F.lit(pitch.CELLS_X - 1), cell_x).cast("int"), F.least(F.lit(pitch.CELLS_Y - 1), cell_y).cast("int"))
+
+
 def placed(x: Column, y: Column) -> Column:
     """A position inside the pitch rectangle (both coordinates present)."""
     return (x.isNotNull() & y.isNotNull()

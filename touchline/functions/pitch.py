@@ -17,6 +17,12 @@ GOAL_X = {"A": 1045.0, "B": 55.0}
 ATTACK_DIRECTION = {"A": 1, "B": -1}
 TEAM_NAME = {"A": "Red", "B": "Blue"}
 
+# Cells that positions are counted in: 11 along the pitch and 7 across.
+CELL_WIDTH = 90.0
+CELL_HEIGHT = 80.0
+CELLS_X = 11
+CELLS_Y = 7
+
 # Defensive pressure: an opponent within this distance (inclusive) counts.
 PRESSURE_RADIUS = 155.0
 # A teammate counts as forward unless more than this far behind the carrier.
@@ -42,6 +48,7 @@ TIRED_BELOW = 24.0
 
 # Names of accepted on-ball actions.
 EVENT_TYPES = ("pass_completed", "pass_intercepted", "shot_goal", "shot_wide", "shot_blocked", "carry")
+PASS_TYPES = ("pass_completed", "pass_intercepted")
 SHOT_TYPES = ("shot_goal", "shot_wide", "shot_blocked")
 
 # Canonical player roles.

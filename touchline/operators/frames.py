@@ -50,16 +50,20 @@ def _tie_key(o: Column) -> Column:
     return F.coalesce(o["roster_order"], F.lit(_BIG))
 
 
-def nearest_to(players: Column, px: Column, py: Column, team: Column) -> Column:
-    """Struct(d, null_order, order, number, y) of the player not of ``team`` nearest to (px, py), or null."""
+def opponents_from(players: Column, px: Column, py: Column, team: Column) -> Column:
+    """Struct(d, null_order, order, number, y) of every player not of ``team``; the smallest is nearest to (px, py)."""
     opponents = F.filter(players, lambda o: o["team"] != team)
-    keyed = F.transform(opponents, lambda o: F.struct(
+    return F.transform(opponents, lambda o: F.struct(
         F.sqrt(_dist2(px, py, o["x"], o["y"])).alias("d"),
         o["roster_order"].isNull().alias("no_order"),
         _tie_key(o).alias("order"),
         o["number"].alias("number"),
         o["y"].alias("y")))
-    return F.array_min(keyed)
+
+
+def nearest_to(players: Column, px: Column, py: Column, team: Column) -> Column:
+    """The nearest of ``opponents_from``, or null."""
+    return F.array_min(opponents_from(players, px, py, team))
 
 
 def count_within(players: Column, px: Column, py: Column, team: Column, radius: float) -> Column:

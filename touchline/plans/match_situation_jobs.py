@@ -20,7 +20,7 @@ from .model_jobs import DEFAULT_MODEL
 FEATURES = tk.SITUATION_COLS
 
 
-def _only_frames(placed: DataFrame, wanted: DataFrame) -> DataFrame:
+def only_frames(placed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Placed rows of the frames listed in ``wanted`` (match_id, frame_id), a left semi join."""
     return placed.join(wanted.select(*clean.FRAME_KEY).distinct(), clean.FRAME_KEY, "left_semi")
 
@@ -28,10 +28,14 @@ def _only_frames(placed: DataFrame, wanted: DataFrame) -> DataFrame:
 def events_with_situations(events: DataFrame, tracking: DataFrame, lineups: DataFrame,
                            setup: DataFrame) -> DataFrame:
     """Each event with its actor's latest placed row at or before it (frame_id) and that row's five features."""
-    placed = clean.placed_tracking(tracking)
+    return events_with_placed_rows(events, clean.placed_tracking(tracking), lineups, setup)
+
+
+def events_with_placed_rows(events: DataFrame, placed: DataFrame, lineups: DataFrame, setup: DataFrame) -> DataFrame:
+    """``events_with_situations`` over tracking that is clean already."""
     matched = tk.latest_row_at_or_before(events, placed.select(*clean.TRACKING_KEY, "elapsed"))
     frames_needed = matched.filter(F.col("frame_id").isNotNull())
-    feats = tk.player_features(_only_frames(placed, frames_needed), lineups, setup)
+    feats = tk.player_features(only_frames(placed, frames_needed), lineups, setup)
     feats = feats.select(*clean.TRACKING_KEY, *FEATURES)
     return matched.join(feats, clean.TRACKING_KEY, "left")
 
@@ -50,7 +54,7 @@ def shot_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = clean.accepted_events(t.match_events).filter(F.col("event_type") == "shot_blocked")
     placed = clean.placed_tracking(t.tracking)
     matched = tk.latest_row_at_or_before(ev, placed.select(*clean.TRACKING_KEY, "elapsed"))
-    rows = fr.with_roster_order(_only_frames(placed, matched.filter(F.col("frame_id").isNotNull())), t.lineups)
+    rows = fr.with_roster_order(only_frames(placed, matched.filter(F.col("frame_id").isNotNull())), t.lineups)
     pp = fr.per_player(fr.frames(rows)).select(*clean.FRAME_KEY, F.col("p.team").alias("team"),
                                                 F.col("p.number").alias("number"), "players", "p")
     hit = matched.join(pp, clean.TRACKING_KEY, "left")
@@ -150,7 +154,7 @@ def recommendations(tracking: DataFrame, lineups: DataFrame, setup: DataFrame, n
                     keep_elapsed: bool = False) -> DataFrame:
     placed = clean.placed_tracking(tracking)
     decisions = decision_rows(placed)
-    feats = tk.player_features(_only_frames(placed, decisions), lineups, setup)
+    feats = tk.player_features(only_frames(placed, decisions), lineups, setup)
     rows = decisions.join(feats.select(*clean.TRACKING_KEY, "elapsed", *FEATURES), clean.TRACKING_KEY, "inner")
     scored = add_predictions(rows, net)
     extra = ["elapsed"] if keep_elapsed else []

@@ -5,7 +5,8 @@ the input tables registered as views under their own names. A file whose
 first line is ``-- with: <shared>`` is placed into ``<shared>.sql`` at its
 ``{body}`` marker, so common clean-up steps are written once. A line
 ``-- include: <snippet>`` is replaced by that snippet file (a list of CTEs
-whose first line is ``-- snippet``), used for the network layers.
+whose first line is ``-- snippet``), used for the network layers. A line
+``-- query: <job>`` is replaced by that job's whole SQL, to build on its result.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 _WITH = re.compile(r"^-- with: (\w+)\s*$", re.M)
+_QUERY = re.compile(r"^-- query: (\w+)\s*$", re.M)
 _INCLUDE = re.compile(r"^-- include: (\w+)\s*$", re.M)
 
 
 def reference_sql(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
-    text = _INCLUDE.sub(lambda i: (HERE / f"{i.group(1)}.sql").read_text(), text)
     m = _WITH.search(text)
+    text = _INCLUDE.sub(lambda i: (HERE / f"{i.group(1)}.sql").read_text(), text)
+    text = _QUERY.sub(lambda q: reference_sql(q.group(1)), text)
     if m:
         shared = reference_sql(m.group(1))
         return shared.replace("{body}", text)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.formulas import FEATURES
 from ..operators import metrics, scaler, splits
-from ..operators.network import IncompleteModel, add_predictions, is_complete, model_rows
+from ..operators.network import OUTPUTS, IncompleteModel, add_predictions, is_complete, model_rows
 from ..operators.training import TrainParams, prepare, train
 from ..session import run_dir, shared_dir
-from ..sources.model_store import load_model_rows, save_model
+from ..sources import clean
+from ..sources.model_store import load_model, load_model_rows, save_model
 from ..sources.sinks import write_table
 from ..sources.tables import Tables, table_path
 from . import training_data_jobs
@@ -95,19 +99,19 @@ def early_stopping(spark: SparkSession, data_dir: str, params: TrainParams | Non
 
 def train_match_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None,
                       out_dir: str | None = None, model_id: str | None = None) -> DataFrame:
-    """Train on the labelled generated situations; store data set, model and run metrics; return the run row.
+    """Train on the labelled generated situations; store data set, run metrics and model; return the run row.
 
-    The metrics are also stored as a ``training_runs`` table, so ``run_metrics`` and ``run_summary`` read ``out_dir``
-    like any data folder.
+    The model comes last, so one that can be loaded has its metrics. These are also stored as a ``training_runs`` table,
+    so ``run_metrics`` and ``run_summary`` read ``out_dir`` like any data folder.
     """
     run, out = _run(spark, data_dir, out_dir, params)
     mid = model_id or f"press-net-seed{run.params.seed}"
     run_id = f"run-{mid}-{run.params.epochs}e"
-    save_model(spark, run.network, mid, f"{out}/model")
     m = run.metrics(spark, run_id)
     m.coalesce(1).write.mode("overwrite").json(f"{out}/metrics_json")
     write_table(m.select("run_id", F.lit(mid).alias("model_id"), F.current_timestamp().alias("written_ts"),
                          F.to_json(F.struct(*RUN_COLS[1:])).alias("metrics_json")), table_path(out, "training_runs"))
+    save_model(spark, run.network, mid, f"{out}/model")
     return spark.read.schema(m.schema).json(f"{out}/metrics_json")
 
 
@@ -132,3 +136,22 @@ def load_or_train_model(spark: SparkSession, data_dir: str, model_id: str = DEFA
             save_model(spark, run.network, model_id, path)
             rows = load_model_rows(spark, path)
     return spark.createDataFrame([(model_id, source, rows.count())], "model_id string, source string, param_rows bigint")
+
+
+def retrain_and_score(spark: SparkSession, data_dir: str, model_id: str = "match-net", params: TrainParams | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Score all live situations with the model stored under ``model_id``; train and store one first if there is none.
+
+    ``out_dir``/``model_id`` holds the model, its run metrics and the predictions table. By default ``out_dir`` lies in the
+    shared folder, one for each data folder. A model's metadata is written last. Until then readers find no model, so a run
+    that stops halfway leaves nothing that later runs would reuse. A stored model is used as it is, whatever ``params`` say.
+    """
+    home = f"{out_dir or shared_dir(spark) + '/match_models/' + hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{model_id}"
+    try:
+        _, net = load_model(spark, f"{home}/model")
+    except IncompleteModel:
+        train_match_model(spark, data_dir, params, home, model_id)
+        _, net = load_model(spark, f"{home}/model")
+    live = clean.unique_situations(Tables(spark, data_dir).situations.filter(F.col("source") == "live"))
+    scored = add_predictions(live.select("situation_id", F.lit(model_id).alias("model_id"), *FEATURES), net)
+    return write_table(scored.select("situation_id", "model_id", *OUTPUTS, "recommended_strategy"), f"{home}/predictions")

@@ -7,7 +7,7 @@ decide which row stands for each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import pitch
@@ -63,6 +63,11 @@ def normalised_event_type(c="event_type"):
     return F.lower(strip_ws(F.col(c) if isinstance(c, str) else c))
 
 
+def known_action() -> Column:
+    """True for rows whose action name, trimmed and lower-cased, is an accepted one; false for null names."""
+    return F.coalesce(normalised_event_type().isin(*pitch.EVENT_TYPES), F.lit(False))
+
+
 def accepted_events(events: DataFrame) -> DataFrame:
     """Events with a known action (after trimming and lower-casing), one row per (match_id, seq).
 
@@ -73,6 +78,11 @@ def accepted_events(events: DataFrame) -> DataFrame:
     return _earliest_by(ev, EVENT_KEY, "received_ts")
 
 
+def passes_with_details(accepted: DataFrame, details: DataFrame, kind: str = "left") -> DataFrame:
+    """The passes of ``accepted_events``, completed or intercepted, with their details row; copies of that count once."""
+    passes = accepted.filter(F.col("event_type").isin(*pitch.PASS_TYPES))
+    return passes.join(details.dropDuplicates(EVENT_KEY), EVENT_KEY, kind)
+
 
 def normalised_role(c="role"):
     """Canonical role spelling, or 'Unknown' for empty, null or unrecognised text."""

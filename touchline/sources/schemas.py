@@ -28,6 +28,10 @@ MATCH_EVENTS = _schema(
     ("team", StringType()), ("number", IntegerType()), ("event_type", StringType()),
     ("received_ts", TimestampType()))
 
+PASS_DETAILS = _schema(
+    ("match_id", LongType()), ("seq", LongType()), ("receiver_number", IntegerType()),
+    ("interceptor_number", IntegerType()), ("end_x", DoubleType()), ("end_y", DoubleType()))
+
 SITUATIONS = _schema(
     ("situation_id", LongType()), ("source", StringType()), ("match_id", LongType()), ("team", StringType()),
     ("number", IntegerType()), ("ts", TimestampType()), ("stamina", DoubleType()),
@@ -52,6 +56,7 @@ TABLES = {
     "lineups": LINEUPS,
     "tracking": TRACKING,
     "match_events": MATCH_EVENTS,
+    "pass_details": PASS_DETAILS,
     "situations": SITUATIONS,
     "prediction_log": PREDICTION_LOG,
     "model_params": MODEL_PARAMS,
