@@ -45,6 +45,15 @@ def test_templated_lines_find_their_one_repeat(spark):
     assert {r.doc_id for r in got if r.doc_id} == set(range(3001, 3011))
 
 
+def test_lines_of_documents_with_large_ids(spark):
+    ids = [-2 ** 63, -2 ** 50, 5, 2 ** 39, 2 ** 40 + 7, 2 ** 60 + 9, 2 ** 63 - 1]
+    rows = [(i, f"own line of number {k}x\nthe line that all of them share") for k, i in enumerate(ids)]
+    documents = spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents).collect()} == {(i, 1) for i in ids[1:]}
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents).collect()}
+    assert left == {i: text if i == ids[0] else text.split("\n")[0] for i, text in rows}
+
+
 def test_copies_share_a_class_and_other_texts_stand_alone(spark):
     originals = [random.choices(WORDS, k=120) for _ in range(20)]
     rows = [(i, " ".join(x)) for i, x in enumerate(originals)]

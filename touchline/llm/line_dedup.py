@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir
@@ -24,8 +24,9 @@ from .shingles import mix, set_similarity, word_hashes
 from .word_pieces import slices
 
 SIMILARITY = 0.8
-#: A line's place is its document's id and its number in one integer; ids must stay below 2 ** 39.
+#: A line's place is its document's id and its number in one integer. Larger ids are replaced by their rank.
 LINE_BITS = 24
+ID_LIMIT = 1 << 63 - LINE_BITS
 #: Word frequencies are kept in 2 ** SLOT_BITS slots, whatever the vocabulary. Sharing a slot only shifts a word's
 #: place in the order, and any order that all lines share gives the same pairs.
 SLOT_BITS, BLOCK_BITS = 20, 12
@@ -62,6 +63,19 @@ def word_frequencies(documents: DataFrame, hashes: Callable = word_hashes) -> np
     return total.ravel()
 
 
+def _ranks(documents: DataFrame, path: str) -> DataFrame | None:
+    """``doc_id`` and its ``rank`` among all ids, from 0; None if the ids leave room for a line's number as they are."""
+    low, high = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+    if low is None or -ID_LIMIT <= low <= high < ID_LIMIT:
+        return None
+    part, place = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ids = write_table(documents.select("doc_id").distinct().repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                      .select("doc_id", part.alias("part"), place.alias("place")), path)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each written partition
+    starts = ids.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return ids.join(starts, "part").select("doc_id", (F.col("start") + F.col("place")).alias("rank"))
+
+
 def _lines(documents: DataFrame, frequencies: np.ndarray | None = None) -> DataFrame:
     """Each line with a word: its place and a hash of its words, with ``frequencies`` also the set in order of rarity."""
     scale = None if frequencies is None else (4 * np.log2(frequencies + 1)).astype(np.uint64)
@@ -201,6 +215,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     Lines without words are never repeats. Rows that repeat an id count as one document.
     """
     folder = run_dir(documents.sparkSession, "line_dedup")
+    documents = documents.select("doc_id", "text")
+    if (ranks := _ranks(documents, f"{folder}/ids")) is not None:
+        documents = write_table(documents.join(ranks, "doc_id").select(F.col("rank").alias("doc_id"), "text"), f"{folder}/ranked")
     lines = _lines(documents, word_frequencies(documents))
     distinct = write_table(lines.groupBy("key").agg(F.min("place").alias("place"), F.min_by("words", "place").alias("words")), f"{folder}/distinct")
     pairs = write_table(_candidates(_prefixes(distinct, similarity), similarity), f"{folder}/pairs")
@@ -213,7 +230,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     first = write_table(distinct.select("key", "place").join(similar, distinct["place"] == similar["later"], "left")
                         .select("key", F.when(F.col("later").isNull(), F.col("place")).alias("kept")), f"{folder}/first")
     gone = _lines(documents).join(first, "key").filter("kept is null or kept != place")
-    return gone.select(F.shiftright("place", LINE_BITS).alias("doc_id"), F.col("place").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).alias("line")).distinct()
+    gone = gone.select(F.shiftright("place", LINE_BITS).alias("doc_id"),
+                       F.col("place").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).alias("line")).distinct()
+    return gone if ranks is None else gone.join(ranks, gone["doc_id"] == ranks["rank"]).select(ranks["doc_id"], "line")
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
