@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
+#: Words are hashed in steps of so many bytes of text.
+STEP_BYTES = 1 << 19
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -45,9 +47,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     new_text[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | new_text))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | new_text))
-    power, inverse = _powers(max(1 << 22, 1 << len(raw).bit_length()))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[raw] * power[:len(raw)])])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(raw) + STEP_BYTES, STEP_BYTES))
+    for a, b in zip(cuts[:-1], cuts[1:]):  # running sums take 8 bytes for each byte of text
+        if a < b:
+            here, size = starts[a], int(ends[b - 1] - starts[a])
+            power, inverse = _powers(max(2 * STEP_BYTES, 1 << size.bit_length()))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[raw[here:here + size]] * power[:size])])
+            hashes[a:b] = mix((sums[ends[a:b] - here] - sums[starts[a:b] - here]) * inverse[starts[a:b] - here])
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
