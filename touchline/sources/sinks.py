@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside remove their shuffle files when they end, not when the driver next collects garbage."""
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_UP)
+        else:
+            spark.conf.set(CLEAN_UP, before)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing it, and return the table read back.
 
     Reading the written table back cuts the lineage: later steps start from
-    stored files, not from a recomputation of the plan.
+    stored files, not from a recomputation of the plan. Its shuffle files are
+    then of no more use, so a job of many steps only ever holds those of one.
     """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with shuffle_files_removed(df.sparkSession):
+        w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
