@@ -7,6 +7,7 @@ for the next stage, so a lost executor never costs more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, line_dedup, near_duplicates, quality, queries
 from touchline.session import run_dir
@@ -14,9 +15,10 @@ from touchline.sources.sinks import write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the base rules and read like trusted text."""
+    """Documents that pass the base rules and read like trusted text, with all their own columns as they were."""
     trusted = quality.trusted_sample(queries.read(spark, data_dir, "labels"))
-    return quality.quality_rules(docs, quality.ratio_table(docs, trusted)).filter("kept").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality.quality_rules(rows, quality.ratio_table(docs, trusted)).filter("kept").select("row.*")
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
