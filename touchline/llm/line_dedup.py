@@ -111,7 +111,7 @@ def _most_different(sizes: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _prefixes(distinct: DataFrame, similarity: float) -> DataFrame:
-    """A row per line and prefix word: the word, the line's place, the word's number and the line's size, a bitmap."""
+    """A row per line and prefix word: the word, the line's place, the line's size and the word's number, a bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words", 2 << 20):
             sizes = pc.binary_length(batch["words"]).to_numpy() // 4
@@ -124,7 +124,7 @@ def _prefixes(distinct: DataFrame, similarity: float) -> DataFrame:
             line = np.repeat(np.arange(len(sizes)), length)
             number = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
             yield pa.record_batch({"word": words[(ends - sizes)[line] + number].view(np.int32), "place": batch["place"].take(pa.array(line)),
-                                   "shape": number << 32 | sizes[line], "bits": bits.view(np.int64)[line]})
+                                   "shape": sizes[line].astype(np.int64) << 32 | number, "bits": bits.view(np.int64)[line]})
 
     return distinct.select("place", "words").mapInArrow(run, "word int, place long, shape long, bits long")
 
@@ -139,37 +139,46 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
     chosen = "open" in prefixes.columns
 
     def compare(word, place, shape, bits, *marks) -> Iterator[pa.RecordBatch]:
-        number, size = shape >> 32, shape & 0xFFFFFFFF
+        if not len(word):
+            return
+        size, number = shape >> 32, shape & 0xFFFFFFFF
+        least = np.ceil(similarity * size - 1e-9)
 
         def steps(at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
             step = 0
-            while len(at):  # each line with the one ``step`` rows before it, as long as both have the same word
+            while len(at):  # each line with the one ``step`` rows before it, down to the first that has too few words
                 step += 1
                 at = at[at >= step]
-                at = at[word[at] == word[at - step]]
+                at = at[(word[at] == word[at - step]) & (size[at - step] >= least[at])]
                 before = at - step
                 limit = _most_different(size[at] + size[before], similarity)
                 apart = np.bitwise_count((bits[at] ^ bits[before]).view(np.uint64)).astype(np.int64)
                 both_long = np.minimum(size[at], size[before]) >= LONG
-                near = (number[at] + number[before] <= limit + np.where(both_long, 2 * (SHARED - 1), 0)) & (apart <= limit)
-                yield at[near], before[near], apart[near], limit[near]
+                near = ((number[at] + number[before] <= limit + np.where(both_long, 2 * (SHARED - 1), 0)) & (apart <= limit)
+                        & (place[at] != place[before]))
+                a, b = at[near], before[near]
+                swap = place[a] < place[b]
+                yield np.where(swap, b, a), np.where(swap, a, b), apart[near], limit[near]
 
         if chosen:
-            rest = np.flatnonzero(marks[0])
+            rest = marks[0].astype(bool)
         else:
             sure, found = np.full(len(word), -1), np.zeros(len(word), bool)
-            for at, before, apart, limit in steps(np.arange(len(word))):
-                found[at] = True
+            for later, earlier, apart, limit in steps(np.arange(len(word))):
+                found[later] = True
                 clear = apart <= np.minimum(SURE, limit // 3)
-                sure[at[clear]] = before[clear]
+                sure[later[clear]] = earlier[clear]
             clear = np.flatnonzero(sure >= 0)
             yield pa.record_batch({"later": place[clear], "earlier": place[sure[clear]], "words": np.full(len(clear), SHARED),
                                    "alone": np.ones(len(clear), bool)})
-            rest = np.flatnonzero(found & (sure < 0))
-        for at, before, _, _ in steps(rest):
-            short = np.minimum(size[at], size[before]) < LONG  # one shared word is enough
-            yield pa.record_batch({"later": place[at], "earlier": place[before], "words": np.where(short, SHARED, 1),
-                                   "alone": np.zeros(len(at), bool)})
+            rest = found & (sure < 0)
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        concerned = np.repeat(np.logical_or.reduceat(rest, first), np.diff(np.append(first, len(word))))
+        for later, earlier, _, _ in steps(np.flatnonzero(concerned)):
+            later, earlier = later[rest[later]], earlier[rest[later]]
+            short = np.minimum(size[later], size[earlier]) < LONG  # one shared word is enough
+            yield pa.record_batch({"later": place[later], "earlier": place[earlier], "words": np.where(short, SHARED, 1),
+                                   "alone": np.zeros(len(later), bool)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -182,7 +191,7 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
         if held is not None:
             yield from compare(*held)
 
-    return (prefixes.repartition("word").sortWithinPartitions("word", "place")
+    return (prefixes.repartition("word").sortWithinPartitions("word", "shape", "place")
             .mapInArrow(run, "later long, earlier long, words long, alone boolean")
             .groupBy("later", "earlier").agg(F.sum("words").alias("words"), F.max("alone").alias("alone"))
             .filter(F.col("words") >= SHARED).drop("words"))
