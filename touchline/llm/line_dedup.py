@@ -30,9 +30,8 @@ ID_LIMIT = 1 << 63 - LINE_BITS
 #: Word frequencies are kept in 2 ** SLOT_BITS slots, whatever the vocabulary. Sharing a slot only shifts a word's
 #: place in the order, and any order that all lines share gives the same pairs.
 SLOT_BITS, BLOCK_BITS = 20, 12
-#: Two words cancel out in a bitmap when they meet in one of its 64 places. Where at most this many places differ,
-#: and no more than a third of the limit, it takes too many such meetings to break the limit.
-SURE = 8
+#: A line with more possible partners than this under one word is first held against the likeliest of them alone.
+PARTNERS = 4
 #: Bitmaps fill up on lines of this many words. Such lines have a prefix so much longer that similar ones share at
 #: least ``SHARED`` of its words, which few others do.
 LONG, SHARED = 64, 4
@@ -132,9 +131,9 @@ def _prefixes(distinct: DataFrame, similarity: float) -> DataFrame:
 def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines that share a prefix word and may be similar, and whether other pairs were left out for one.
 
-    A bitmap gives a lower bound on how many words two sets do not share. A line with an earlier line clearly within
-    the limit gets only that one pair at first, marked ``alone``; any other line gets a pair with each line within the
-    limit. Where ``prefixes`` has a column ``open``, only the lines it marks are compared, and get all their pairs.
+    A bitmap gives a lower bound on how many words two sets do not share. A line gets a pair with each earlier line
+    within the limit, or where those are more than ``PARTNERS`` only one with the nearest, marked ``alone``. So pairs
+    grow with the lines, not with the square of a family of near copies. Where ``prefixes`` has a column ``open``, only the lines it marks are compared, and get all their pairs.
     """
     chosen = "open" in prefixes.columns
 
@@ -144,7 +143,7 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
         size, number = shape >> 32, shape & 0xFFFFFFFF
         least = np.ceil(similarity * size - 1e-9)
 
-        def steps(at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        def steps(at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             step = 0
             while len(at):  # each line with the one ``step`` rows before it, down to the first that has too few words
                 step += 1
@@ -158,23 +157,22 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
                         & (place[at] != place[before]))
                 a, b = at[near], before[near]
                 swap = place[a] < place[b]
-                yield np.where(swap, b, a), np.where(swap, a, b), apart[near], limit[near]
+                yield np.where(swap, b, a), np.where(swap, a, b), apart[near]
 
         if chosen:
             rest = marks[0].astype(bool)
         else:
-            sure, found = np.full(len(word), -1), np.zeros(len(word), bool)
-            for later, earlier, apart, limit in steps(np.arange(len(word))):
-                found[later] = True
-                clear = apart <= np.minimum(SURE, limit // 3)
-                sure[later[clear]] = earlier[clear]
-            clear = np.flatnonzero(sure >= 0)
-            yield pa.record_batch({"later": place[clear], "earlier": place[sure[clear]], "words": np.full(len(clear), SHARED),
-                                   "alone": np.ones(len(clear), bool)})
-            rest = found & (sure < 0)
+            partners, nearest = np.zeros(len(word), np.int64), np.full(len(word), np.iinfo(np.int64).max)
+            for later, earlier, apart in steps(np.arange(len(word))):
+                np.add.at(partners, later, 1)
+                np.minimum.at(nearest, later, apart << 40 | earlier)
+            many = np.flatnonzero(partners > PARTNERS)
+            yield pa.record_batch({"later": place[many], "earlier": place[nearest[many] & (1 << 40) - 1],
+                                   "words": np.full(len(many), SHARED), "alone": np.ones(len(many), bool)})
+            rest = (partners > 0) & (partners <= PARTNERS)
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         concerned = np.repeat(np.logical_or.reduceat(rest, first), np.diff(np.append(first, len(word))))
-        for later, earlier, _, _ in steps(np.flatnonzero(concerned)):
+        for later, earlier, _ in steps(np.flatnonzero(concerned)):
             later, earlier = later[rest[later]], earlier[rest[later]]
             short = np.minimum(size[later], size[earlier]) < LONG  # one shared word is enough
             yield pa.record_batch({"later": place[later], "earlier": place[earlier], "words": np.where(short, SHARED, 1),
