@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.sinks import write_table
-from .shingles import mix, set_similarity, word_hashes
+from .shingles import mix, set_similarity, sorted_distinct, word_hashes
 from .word_pieces import slices
 
 SIMILARITY = 0.8
@@ -93,8 +93,8 @@ def _lines(documents: DataFrame, frequencies: np.ndarray | None = None) -> DataF
             out = {"place": place[line[first]], "key": key.view(np.int64)}
             if frequencies is not None:
                 # One sort puts lines, word frequencies and words in order: 24, 8 and 32 bits.
-                joined = np.unique((line.astype(np.uint64) << np.uint64(40)) | (scale[slot_of(words)] << np.uint64(32))
-                                   | (words & np.uint64(0xFFFFFFFF)))
+                joined = sorted_distinct((line.astype(np.uint64) << np.uint64(40)) | (scale[slot_of(words)] << np.uint64(32))
+                                         | (words & np.uint64(0xFFFFFFFF)))
                 ends = np.searchsorted(joined >> np.uint64(40), np.append(line[first], len(place))) * 4
                 out["words"] = pa.Array.from_buffers(pa.binary(), len(first), [
                     None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(joined.astype(np.uint32))])
