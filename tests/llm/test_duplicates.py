@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from touchline.llm import decontamination, line_dedup, near_duplicates
@@ -45,6 +46,27 @@ def test_templated_lines_find_their_one_repeat(spark):
     assert {r.doc_id for r in got if r.doc_id} == set(range(3001, 3011))
 
 
+def test_lines_compared_again_meet_all_their_partners(spark):
+    # Made-up sets of word numbers, spread over many tasks; each of the last 300 is like one of the first.
+    sets = [sorted(random.sample(range(3000), 12)) for _ in range(300)]
+    sets += [sorted({*x[:4], *x[5:], random.randrange(3000)}) for x in sets]
+    rows = [(i, np.array(x, np.uint32).tobytes()) for i, x in enumerate(sets)]
+    distinct = spark.createDataFrame(rows, "place long, words binary").repartition(7)
+    lines = spark.range(0, 600, 2).toDF("later")
+    expected = {i for i in range(0, 600, 2) if any(len({*sets[i]} & {*y}) >= 0.8 * len({*sets[i]} | {*y}) for y in sets[:i])}
+    # As for large tables: joins are planned as shuffles, and turn out small enough for a broadcast when they run.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        pairs = line_dedup._candidates(line_dedup._open_prefixes(distinct, lines, 0.8), 0.8)
+        assert {r.later for r in line_dedup._similar(pairs, distinct, 0.8).collect()} == expected
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_lines_of_documents_with_large_ids(spark):
     ids = [-2 ** 63, -2 ** 50, 5, 2 ** 39, 2 ** 40 + 7, 2 ** 60 + 9, 2 ** 63 - 1]
     rows = [(i, f"own line of number {k}x\nthe line that all of them share") for k, i in enumerate(ids)]

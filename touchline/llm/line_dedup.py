@@ -133,7 +133,8 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
 
     A bitmap gives a lower bound on how many words two sets do not share. A line gets a pair with each earlier line
     within the limit, or where those are more than ``PARTNERS`` only one with the nearest, marked ``alone``. So pairs
-    grow with the lines, not with the square of a family of near copies. Where ``prefixes`` has a column ``open``, only the lines it marks are compared, and get all their pairs.
+    grow with the lines, not with the square of a family of near copies. Where ``prefixes`` has a column ``open``, only
+    the lines it marks are compared, and get all their pairs.
     """
     chosen = "open" in prefixes.columns
 
@@ -189,7 +190,8 @@ def _candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
         if held is not None:
             yield from compare(*held)
 
-    return (prefixes.repartition("word").sortWithinPartitions("word", "shape", "place")
+    # Spark leaves out a plain repartition by word after a join by word, and may then read that join's rows in any split.
+    return (prefixes.repartition(F.hash("word")).sortWithinPartitions("word", "shape", "place")
             .mapInArrow(run, "later long, earlier long, words long, alone boolean")
             .groupBy("later", "earlier").agg(F.sum("words").alias("words"), F.max("alone").alias("alone"))
             .filter(F.col("words") >= SHARED).drop("words"))
