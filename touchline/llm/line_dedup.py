@@ -246,8 +246,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` without their repeated lines; a document whose words were all in such lines goes."""
-    gone = repeated_lines(documents, similarity).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    lines = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i.cast("long")))
-    return (documents.join(gone, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-            .filter(F.col("_gone").isNull() | F.col("text").rlike(r"[^ \t-\r]")).select(*documents.columns))
+    gone = repeated_lines(documents, similarity).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    text, lines = documents["text"], gone["lines"]  # documents may have a column of any name
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(lines, i.cast("long"))), "\n")
+    left = F.when(lines.isNull(), text).otherwise(left)
+    return (documents.join(gone, documents["doc_id"] == gone["doc_id"], "left").filter(lines.isNull() | left.rlike(r"[^ \t-\r]"))
+            .select(*[left.alias("text") if name == "text" else documents[name] for name in documents.columns]))
