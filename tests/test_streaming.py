@@ -69,6 +69,15 @@ def test_ingest_stream_keeps_first_delivery_once_across_restart(spark, tmp_path)
     assert tracking_streams.ingested(spark, out, "quarantine").count() == 2
 
 
+def test_waiting_rows_are_kept_on_disk(spark, tmp_path):
+    src, out = str(tmp_path / "feed"), tmp_path / "out"
+    _write_parts(spark, src, TRACKING, [home_frame(frame_id=0, elapsed=0.0)])
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    tracking_streams.run_stream_ingest(spark, _files(src), str(out))
+    assert list(out.glob("checkpoint/state/0/*/*.zip"))  # RocksDB's files; the store in memory writes .delta files
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_alert_streams_equal_batch(spark, tmp_path):
     rows = []
     for f in range(12):

@@ -12,14 +12,13 @@ from ..sources.schemas import SITUATIONS
 from ..sources.tables import Tables, table_path
 from .feed import open_feed, run_available
 
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PRED_COLS = ["situation_id", "model_id", *OUTPUTS, "recommended_strategy"]
 
 
 def scored_stream(stream: DataFrame, net: Network, model_id: str) -> DataFrame:
     """Score each situation_id at its first arrival, however late; copies are dropped by streaming state.
 
-    The state holds every id seen, so it is kept on disk (see ``run_stream_predictions``).
+    The state holds every id seen, so it is kept on disk (see ``feed.state_on_disk``).
     """
     s = stream.filter(F.col("situation_id").isNotNull()).dropDuplicates(["situation_id"])
     scored = add_predictions(s.select("situation_id", *FEATURES), net)
@@ -30,14 +29,13 @@ def run_stream_predictions(spark: SparkSession, source: str, net: Network, model
     """Run the scoring stream over ``source`` until all arrived rows are scored; returns the predictions table."""
     stream = open_feed(spark, source, SITUATIONS, f"{out_dir}/end_of_feed")
     out = scored_stream(stream, net, model_id)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
 
     def start():
         return (out.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", f"{out_dir}/checkpoint")
                 .option("path", f"{out_dir}/predictions").trigger(availableNow=True).start())
 
-    run_available(start)
+    run_available(spark, start)
     return spark.read.parquet(f"{out_dir}/predictions").select(*PRED_COLS)
 
 
