@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import formulas as fx
 from ..functions import pitch
@@ -85,117 +85,109 @@ def distance_covered(placed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> Data
 
 
 # ---- running stamina -------------------------------------------------------------------------------
-# Each row's update is a clamp x -> min(H, max(L, x + D)): moving subtracts the cost with a floor
+# Each row's update is a clamp x -> min(hi, max(lo, x + d)): moving subtracts the cost with a floor
 # of 0, resting adds recovery with a ceiling of 100, and a player's first row sets the value outright
-# (D = 0, L = H = start). Clamps compose into clamps, so a chunk of rows folds into one (D, L, H)
-# summary, and chunks are chained in order without ever gathering a player's whole track.
+# (d = 0, lo = hi = start). Clamps compose into clamps, so a chunk of rows folds into one clamp,
+# and chunks are chained in order without ever gathering a player's whole track. Python only runs down
+# sorted rows, batch by batch, so it holds one batch at a time and many short tracks cost no more than a long one.
 
 _INF = float("inf")
-
-
-def _compose(f, g):
-    """g after f, both (D, L, H) clamps."""
-    d1, l1, h1 = f
-    d2, l2, h2 = g
-    a, b = l1 + d2, h1 + d2
-    return (d1 + d2, min(max(a, l2), h2), max(min(b, h2), l2))
-
-
-def _row_steps(pdf: pd.DataFrame):
-    """Per-row clamp (D, L, H) of sorted rows; the player's first row (no previous) sets its start value."""
-    out = []
-    for first, dt, moved, ball, stamina in zip(pdf["first"], pdf["dt"], pdf["moved"], pdf["has_ball"],
-                                               pdf["stamina"]):
-        if first:
-            start = 100.0 if stamina is None or np.isnan(stamina) else min(100.0, max(0.0, float(stamina)))
-            out.append((0.0, start, start))
-        elif moved:
-            rate = pitch.STAMINA_COST_WITH_BALL if ball is True else pitch.STAMINA_COST_WITHOUT_BALL
-            out.append((-rate * dt, 0.0, _INF))
-        else:
-            out.append((pitch.STAMINA_RECOVERY * dt, -_INF, 100.0))
-    return out
-
-
-_SUMMARY = T.StructType([T.StructField(n, t) for n, t in (
-    ("match_id", T.LongType()), ("team", T.StringType()), ("number", T.IntegerType()), ("_chunk", T.LongType()),
-    ("d", T.DoubleType()), ("lo", T.DoubleType()), ("hi", T.DoubleType()))])
-
-_LEDGER = T.StructType([T.StructField(n, t) for n, t in (
-    ("match_id", T.LongType()), ("team", T.StringType()), ("number", T.IntegerType()), ("frame_id", T.LongType()),
-    ("elapsed", T.DoubleType()), ("stamina_ledger", T.DoubleType()))])
-
-
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("frame_id", kind="stable")
-    pdf["stamina"] = pdf["stamina"].astype("float64")
-    pdf["has_ball"] = pdf["has_ball"].astype("object").where(pdf["has_ball"].notna(), None)
-    return pdf
-
-
-def _chunk_summary(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _sorted(pdf)
-    f = (0.0, -_INF, _INF)
-    for step in _row_steps(pdf):
-        f = _compose(f, step)
-    r = pdf.iloc[0]
-    return pd.DataFrame([(r["match_id"], r["team"], r["number"], r["_chunk"], *f)],
-                        columns=[c.name for c in _SUMMARY.fields])
-
-
-def _chunk_ledger(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _sorted(pdf)
-    x = float(pdf["_entry"].iloc[0]) if pdf["_entry"].notna().iloc[0] else 100.0
-    vals = []
-    for d, lo, hi in _row_steps(pdf):
-        x = min(hi, max(lo, x + d))
-        vals.append(x)
-    out = pdf[["match_id", "team", "number", "frame_id", "elapsed"]].copy()
-    out["stamina_ledger"] = vals
-    return out
-
-
-def stamina_ledger(placed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+_CLAMP = ("d", "lo", "hi")
+
+
+def _fold_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each chunk as it is, and its last row with the clamp of all rows after the first."""
+    d, lo, hi = 0.0, -_INF, _INF
+    for b in batches:
+        first, last = (b[c].to_numpy(zero_copy_only=False) for c in ("_first", "_last"))
+        folded = []
+        for opens, closes, d2, lo2, hi2 in zip(first.tolist(), last.tolist(), *(b[c].to_numpy(zero_copy_only=False).tolist() for c in _CLAMP)):
+            if opens:
+                d, lo, hi = 0.0, -_INF, _INF
+                folded.append((d2, lo2, hi2))
+                continue
+            d, lo, hi = d + d2, min(max(lo + d2, lo2), hi2), max(min(hi + d2, hi2), lo2)
+            if closes:
+                folded.append((d, lo, hi))
+        ends = b.filter(pa.array(first | last))
+        columns = {c: ends[c] for c in ends.schema.names if c not in _CLAMP}
+        yield pa.record_batch(columns | {c: pa.array([f[i] for f in folded], pa.float64()) for i, c in enumerate(_CLAMP)})
+
+
+def _run_ledger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``stamina_ledger``: the clamps applied one after the other. A track's first row sets the value."""
+    x = 0.0
+    for b in batches:
+        values = []
+        for d, lo, hi in zip(*(b[c].to_numpy(zero_copy_only=False).tolist() for c in _CLAMP)):
+            x += d
+            if x < lo:
+                x = lo
+            if x > hi:
+                x = hi
+            values.append(x)
+        columns = {c: b[c] for c in b.schema.names if c not in _CLAMP}
+        yield pa.record_batch(columns | {"stamina_ledger": pa.array(values, pa.float64())})
+
+
+def _with_clamp(rows: DataFrame, prev: Column) -> DataFrame:
+    """Adds the clamp of each row's update since the row ``prev``; without one, the row sets its own start value."""
+    start = F.when(F.col("stamina").isNull() | F.isnan("stamina"), 100.0).otherwise(F.least(F.lit(100.0), F.greatest(F.lit(0.0), "stamina")))
+    moved = (F.col("x") != prev["x"]) | (F.col("y") != prev["y"])
+    rate = F.when(F.col("has_ball"), pitch.STAMINA_COST_WITH_BALL).otherwise(pitch.STAMINA_COST_WITHOUT_BALL)
+    dt = F.col("elapsed") - prev["elapsed"]
+
+    def by_case(first, moving, resting):
+        return F.when(prev.isNull(), first).when(moved, moving).otherwise(resting)
+
+    return rows.withColumns({"d": by_case(F.lit(0.0), -rate * dt, F.lit(pitch.STAMINA_RECOVERY) * dt),
+                             "lo": by_case(start, F.lit(0.0), F.lit(-_INF)), "hi": by_case(start, F.lit(_INF), F.lit(100.0))})
+
+
+def _ddl(df: DataFrame, names: list[str], *more: str) -> str:
+    return ", ".join([f"{n} {df.schema[n].dataType.simpleString()}" for n in names] + [f"{n} double" for n in more])
+
+
+def stamina_ledger(placed: DataFrame, chunk_size: int = DEFAULT_CHUNK, keep: tuple[str, ...] = ("elapsed",),
+                   recorded: DataFrame | None = None) -> DataFrame:
     """Running stamina per placed row: start from the recorded value (100 if null), then cost or recover.
 
     Moving (position differs from the previous row) costs 0.9/s with the ball
     and 0.42/s without, floored at 0; resting recovers 1.4/s, capped at 100.
+    Returns the row's key, the columns ``keep`` and ``stamina_ledger``. ``recorded`` is the table that ``placed``
+    was cleaned from: players with several chunks are found there without cleaning it once more.
     """
-    rows = placed.select(*clean.PLAYER_KEY, "frame_id", "elapsed", "x", "y", "stamina", "has_ball")
-    rows = with_previous(rows, clean.PLAYER_KEY, "frame_id", ["elapsed", "x", "y"], chunk_size=chunk_size)
-    prev = F.col("prev")
-    rows = rows.select(
-        *clean.PLAYER_KEY, "frame_id", "elapsed", "stamina", "has_ball",
-        prev.isNull().alias("first"),
-        F.coalesce(F.col("elapsed") - prev["elapsed"], F.lit(0.0)).alias("dt"),
-        F.coalesce((F.col("x") != prev["x"]) | (F.col("y") != prev["y"]), F.lit(False)).alias("moved"),
-        chunk_of(F.col("frame_id"), chunk_size).alias("_chunk"))
-    summaries = rows.groupBy(*clean.PLAYER_KEY, "_chunk").applyInPandas(_chunk_summary, _SUMMARY)
-    entries = _chunk_entries(summaries)
-    with_entry = rows.join(entries, [*clean.PLAYER_KEY, "_chunk"], "left")
-    return with_entry.groupBy(*clean.PLAYER_KEY, "_chunk").applyInPandas(_chunk_ledger, _LEDGER)
-
-
-_ENTRY = T.StructType([T.StructField(n, t) for n, t in (
-    ("match_id", T.LongType()), ("team", T.StringType()), ("number", T.IntegerType()), ("_chunk", T.LongType()),
-    ("_entry", T.DoubleType()))])
-
-
-def _entries(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_chunk")
-    x = 100.0
-    out = []
-    for chunk, d, lo, hi in zip(pdf["_chunk"], pdf["d"], pdf["lo"], pdf["hi"]):
-        out.append(x)
-        x = min(hi, max(lo, x + d))
-    res = pdf[["match_id", "team", "number", "_chunk"]].copy()
-    res["_entry"] = out
-    return res
-
-
-def _chunk_entries(summaries: DataFrame) -> DataFrame:
-    """The ledger value entering each chunk: earlier chunk clamps applied in order (one row per chunk)."""
-    return summaries.groupBy(*clean.PLAYER_KEY).applyInPandas(_entries, _ENTRY)
+    if clean.TRACK_CHUNK not in placed.columns or chunk_size != DEFAULT_CHUNK:
+        placed = placed.withColumn(clean.TRACK_CHUNK, chunk_of(F.col("frame_id"), chunk_size))
+    track, key = clean.PLAYER_KEY, [*clean.PLAYER_KEY, clean.TRACK_CHUNK]
+    place = F.struct("elapsed", "x", "y")
+    inner = Window.partitionBy(*key).orderBy("frame_id")
+
+    def steps(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*key, "frame_id", "elapsed", "x", "y", "stamina", "has_ball").withColumns(
+            {"_prev": F.lag(place).over(inner), "_last": F.lead(F.lit(1)).over(inner).isNull()})
+        return _with_clamp(rows.withColumn("_first", F.col("_prev").isNull()), F.col("_prev")).drop("_prev")
+
+    # Only tracks of several chunks need a value carried into a chunk. Each has at least as many frames as a chunk, or
+    # crosses a border, so they are few. At most two rows per chunk are chained along each of them.
+    first, last = (chunk_of(f("frame_id"), chunk_size) for f in (F.min, F.max))
+    long = (placed if recorded is None else recorded).groupBy(*track).agg((first < last).alias("_long")).filter("_long").select(*track)
+    ends = steps(placed.join(F.broadcast(long), track, "left_semi"))
+    kept = [c for c in ends.columns if c not in _CLAMP]
+    ends = ends.mapInArrow(_fold_chunks, _ddl(ends, kept, *_CLAMP))
+    before = F.lag(place).over(Window.partitionBy(*track).orderBy("frame_id"))
+    chained = _with_clamp(ends.withColumn("_prev", before).withColumnsRenamed({c: f"_{c}" for c in _CLAMP}), F.col("_prev"))
+    chained = chained.select(*key, "frame_id", "_first", *[F.when(F.col("_first"), F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in _CLAMP])
+    chained = chained.sortWithinPartitions(*track, "frame_id")
+    entries = (chained.mapInArrow(_run_ledger, _ddl(chained, [*key, "frame_id", "_first"], "stamina_ledger"))
+               .filter("_first").select(*key, F.col("stamina_ledger").alias("_entry")))
+
+    rows = steps(placed).join(entries, key, "left")
+    names = [*track, "frame_id", *keep]
+    rows = rows.sortWithinPartitions(*key, "frame_id").select(
+        *names, F.when(F.col("_first"), 0.0).otherwise(F.col("d")).alias("d"),
+        *[F.when(F.col("_first"), F.coalesce("_entry", c)).otherwise(F.col(c)).alias(c) for c in ("lo", "hi")])
+    return rows.mapInArrow(_run_ledger, _ddl(rows, names, "stamina_ledger"))
 
 
 # ---- as-of matching of events to tracking ----------------------------------------------------------

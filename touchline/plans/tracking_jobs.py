@@ -132,10 +132,15 @@ def distance_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     return tk.distance_covered(placed)
 
 
+def _ledger(spark, data_dir, keep):
+    tracking = Tables(spark, data_dir).tracking
+    placed = clean.unique_tracks(tracking).filter(fx.placed(F.col("x"), F.col("y")))
+    return tk.stamina_ledger(placed, keep=keep, recorded=tracking)
+
+
 def stamina_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running stamina of each placed row from observed movement, with a tired flag."""
-    placed = clean.placed_tracking(Tables(spark, data_dir).tracking, by_frame=False)
-    led = tk.stamina_ledger(placed)
+    led = _ledger(spark, data_dir, keep=())
     return led.select(*KEY, "stamina_ledger", (F.col("stamina_ledger") < F.lit(pitch.TIRED_BELOW)).alias("tired"))
 
 

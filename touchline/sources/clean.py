@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ..functions import pitch
 from ..functions.formulas import FEATURES, placed
+from ..operators.scan import DEFAULT_CHUNK, chunk_of
 
 TRACKING_KEY = ["match_id", "frame_id", "team", "number"]
 FRAME_KEY = ["match_id", "frame_id"]
 PLAYER_KEY = ["match_id", "team", "number"]
 EVENT_KEY = ["match_id", "seq"]
 SETUP_KEY = ["match_id", "team"]
+TRACK_CHUNK = "track_chunk"
 
 
 def strip_ws(c):
@@ -46,10 +48,23 @@ def unique_tracking(tracking: DataFrame, by_frame: bool = True) -> DataFrame:
     de-duplication and any later join or grouping on (match_id, frame_id)
     reuse that single shuffle. A frame holds one row per player on the pitch,
     so the frame key never concentrates data, even for a season-long feed.
+    Without it they are partitioned as in ``unique_tracks``.
     """
-    if by_frame:
-        tracking = tracking.repartition(*FRAME_KEY)
-    return _earliest_by(tracking, TRACKING_KEY, "received_ts")
+    if not by_frame:
+        return unique_tracks(tracking).select(*tracking.columns)
+    return _earliest_by(tracking.repartition(*FRAME_KEY), TRACKING_KEY, "received_ts")
+
+
+def unique_tracks(tracking: DataFrame, owner: list[str] = PLAYER_KEY) -> DataFrame:
+    """``unique_tracking`` for work along each player's track, with the column ``track_chunk``.
+
+    Rows are shuffled once, by player and chunk of frames. De-duplication leaves them
+    sorted by frame there, so windows over a player's chunk need no further shuffle or sort.
+    With ``match_id`` as ``owner``, a match's chunk is kept together, as a table stored by match needs it.
+    """
+    key = [*owner, TRACK_CHUNK]
+    rows = tracking.withColumn(TRACK_CHUNK, chunk_of(F.col("frame_id"), DEFAULT_CHUNK)).repartition(*key)
+    return _earliest_by(rows, [*key, *[c for c in PLAYER_KEY if c not in owner], "frame_id"], "received_ts")
 
 
 def placed_tracking(tracking: DataFrame, by_frame: bool = True) -> DataFrame:
