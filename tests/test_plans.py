@@ -40,7 +40,7 @@ def test_tracking_is_shuffled_once_for_frame_work(spark, sf0001):
     assert plan.count("Exchange (") == 1
 
 
-@pytest.mark.parametrize("job", [tracking_jobs.stamina_ledger], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [tracking_jobs.stamina_ledger, tracking_jobs.fatigue_alerts], ids=lambda j: j.__name__)
 def test_ledger_runs_down_sorted_rows_without_a_call_per_player(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan

@@ -146,8 +146,7 @@ def stamina_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fatigue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row at which each player's running stamina is below the tired threshold."""
-    placed = clean.placed_tracking(Tables(spark, data_dir).tracking, by_frame=False)
-    return first_tired(tk.stamina_ledger(placed))
+    return first_tired(_ledger(spark, data_dir, keep=("elapsed",)))
 
 
 def first_tired(ledger: DataFrame) -> DataFrame:
