@@ -8,7 +8,7 @@ twice, in another order, or split into batches gives the same table.
 Only partitions touched by the incoming rows are read back (a semi join that
 Spark turns into dynamic partition pruning) and rewritten (dynamic partition
 overwrite), so a load costs in proportion to the partitions it touches, not to
-the table. Rows are rebalanced by partition first, so the number of files
+the table. Rows are brought together by partition first, so the number of files
 follows the data and not the number of tasks.
 """
 
@@ -67,7 +67,7 @@ def _clear_left_partitions(df: DataFrame, stored: DataFrame | None, path: str, p
 
 
 def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None, resolve: Resolve,
-               partition_by: list[str] | None) -> tuple[DataFrame, DataFrame | None]:
+               partition_by: list[str] | None, rebalance: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Merge ``incoming`` raw rows into the table and quarantine at the given paths.
 
     ``resolve`` maps all candidate rows (incoming plus stored rows of the same
@@ -76,6 +76,7 @@ def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None
     stored ones, so a lost executor never sees half-replaced inputs.
     With ``partition_by`` None the whole table is resolved again and
     replaced, for small tables where a key may leave the table entirely.
+    ``rebalance`` is for a ``resolve`` that scatters the rows of a partition; without it they are written where they are.
     Returns the stored table and quarantine, read back.
     """
     spark = incoming.sparkSession
@@ -92,7 +93,7 @@ def merge_load(incoming: DataFrame, table_path: str, quarantine_path: str | None
         if stored is not None:
             candidates = candidates.unionByName(stored)
     kept, bad = resolve(candidates)
-    if partition_by:
+    if partition_by and rebalance:
         kept, bad = (rows.hint("rebalance", *partition_by) for rows in (kept, bad))
     # Both sides are materialised before either stored table is touched: they are computed from
     # the stored partitions that the writes below replace.
