@@ -81,7 +81,7 @@ def run_stream_ingest(spark: SparkSession, source: str, out_dir: str, close: boo
         return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
                 .trigger(availableNow=True).start())
 
-    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close)
+    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close, on_disk=True)
     return ingested(spark, out_dir, "clean")
 
 
