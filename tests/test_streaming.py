@@ -103,6 +103,27 @@ def test_alert_streams_equal_batch(spark, tmp_path):
     assert fat.count() >= 1
 
 
+def test_tired_players_are_followed_across_a_restart(spark, tmp_path):
+    def track(number, *moves, ball=False):
+        return [track_row(1, int(t), "A", number, x, 300.0, elapsed=float(t), stamina=100.0, has_ball=ball) for t, x in moves]
+
+    # Player 9 tires only after the restart. Player 7 is tired before it, then rests and tires again.
+    first = track(9, (0, 200.0), (140, 210.0), (160, 220.0)) + track(7, (0, 200.0), (140, 210.0), ball=True) + track(3, (3750, 500.0))
+    later = track(9, (190, 230.0)) + track(7, (190, 210.0), (290, 220.0), ball=True)
+    src, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    _write_parts(spark, src, TRACKING, [first])
+    tired = tracking_streams.run_fatigue_alerts(spark, _files(src), out)
+    assert [(r["number"], r["frame_id"]) for r in tired.collect()] == [(7, 140)]
+    # Only rows of the feed's last hour still wait; the others are one row for each player.
+    assert sorted(r["frame_id"] for r in spark.read.parquet(f"{out}/state/even/waiting").collect()) == [160, 3750]
+    assert {r["number"]: r["frame_id"] for r in spark.read.parquet(f"{out}/state/even/players").collect()} == {7: 140, 9: 140}
+    spark.createDataFrame(later, TRACKING).coalesce(1).write.parquet(f"{src}/part1")
+    got = tracking_streams.run_fatigue_alerts(spark, _files(src), out, close=True)
+    folder = write_tables(spark, str(tmp_path / "batch"), {"tracking": first + later})
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, tracking_jobs.fatigue_alerts(spark, folder).collect()))
+    assert got.count() == 2
+
+
 def test_late_situations_are_scored_on_a_later_run(spark, sf0001, tmp_path):
     source, out = str(tmp_path / "situations"), str(tmp_path / "out")
     rows = Tables(spark, sf0001).situations.filter("situation_id is not null").dropDuplicates(["situation_id"]).orderBy(F.desc("ts")).limit(40)

@@ -1,10 +1,10 @@
 """Tracking on a stream: de-duplicated ingest with quarantine, pressure alerts and fatigue alerts.
 
-All three keep small per-key state with event-time timeouts on ``ts``
+All three keep small per-key state until the feed has passed a row's ``ts``
 (lateness allowance one hour; rows arrive at most 30 minutes late):
   * ingest: per tracking key, a 'seen' flag until the key can no longer recur;
   * pressure: per frame, its rows until the frame is complete;
-  * fatigue: per player, the running ledger plus rows not yet final.
+  * fatigue: per player, the last row and its ledger value, in a table beside the rows not yet final.
 Outputs go to append-only tables written per micro-batch under the batch id,
 so a batch replayed after a restart rewrites the same files: nothing is lost
 or repeated.
@@ -12,23 +12,21 @@ or repeated.
 
 from __future__ import annotations
 
-import pickle
-
 from pyspark.errors import AnalysisException
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import pitch
 from ..functions.formulas import placed
+from ..operators.tracking import stamina_ledger
 from ..session import run_dir
+from ..sources import clean
+from ..sources.clean import PLAYER_KEY
 from ..sources.schemas import TRACKING
+from ..sources.sinks import write_table
 from ..sources.tables import table_path
-from .feed import open_feed, real_rows, run_to_end
+from .feed import close_feed, open_feed, real_rows, run_available, run_to_end
 
 LATENESS = "1 hour"
 TRACKING_COLS = [f.name for f in TRACKING.fields]
@@ -152,87 +150,67 @@ def stream_pressure_alerts(spark: SparkSession, data_dir: str, out_dir: str | No
 FATIGUE = T.StructType([T.StructField(n, t) for n, t in (
     ("match_id", T.LongType()), ("team", T.StringType()), ("number", T.IntegerType()), ("frame_id", T.LongType()),
     ("elapsed", T.DoubleType()), ("stamina_ledger", T.DoubleType()))])
-_PLAYER_STATE = T.StructType([T.StructField("ledger", T.BinaryType())])
-
-
-def advance_ledger(led: dict, rows: pd.DataFrame):
-    """Apply final rows (sorted by frame_id, de-duplicated, placed) to a player's ledger; returns a first alert or None."""
-    alert = None
-    for r in rows.itertuples(index=False):
-        if led["last"] is None:
-            st = r.stamina
-            value = 100.0 if st is None or np.isnan(st) else min(100.0, max(0.0, float(st)))
-        else:
-            frame, elapsed, x, y = led["last"]
-            dt = float(r.elapsed) - elapsed
-            if r.x != x or r.y != y:
-                rate = pitch.STAMINA_COST_WITH_BALL if r.has_ball is True or r.has_ball is np.True_ \
-                    else pitch.STAMINA_COST_WITHOUT_BALL
-                value = max(0.0, led["value"] - rate * dt)
-            else:
-                value = min(100.0, led["value"] + pitch.STAMINA_RECOVERY * dt)
-        led["value"] = value
-        led["last"] = (int(r.frame_id), float(r.elapsed), float(r.x), float(r.y))
-        if value < pitch.TIRED_BELOW and not led["alerted"] and alert is None:
-            led["alerted"] = True
-            alert = (r.match_id, r.team, r.number, int(r.frame_id), float(r.elapsed), value)
-    return alert
-
-
-def _epoch_ms(c: str):
-    """Milliseconds since the epoch, computed on the JVM so the session time zone plays no part."""
-    return F.floor(F.unix_micros(F.col(c)) / F.lit(1000)).cast("long")
-
-
-def _player_state(key, pdfs, state):
-    led = pickle.loads(state.get[0]) if state.exists else {"value": None, "last": None, "alerted": False,
-                                                           "pending": None}
-    if not state.hasTimedOut:
-        new = pd.concat(list(pdfs), ignore_index=True)[TRACKING_COLS + ["_ts_ms"]]
-        led["pending"] = new if led["pending"] is None else pd.concat([led["pending"], new], ignore_index=True)
-    pending = led["pending"]
-    watermark = state.getCurrentWatermarkMs()
-    out = []
-    if pending is not None and len(pending):
-        ts_ms = pending["_ts_ms"]
-        final = pending[(ts_ms < watermark).to_numpy()]
-        rest = pending[(ts_ms >= watermark).to_numpy()]
-        if len(final):
-            final = (final.sort_values(["frame_id", "received_ts"], kind="stable")
-                     .drop_duplicates(["frame_id"], keep="first"))
-            x, y = final["x"].astype("float64"), final["y"].astype("float64")
-            ok = (x.notna() & y.notna() & x.between(pitch.PITCH_X_MIN, pitch.PITCH_X_MAX)
-                  & y.between(pitch.PITCH_Y_MIN, pitch.PITCH_Y_MAX))
-            final = final[ok.to_numpy()]
-            if led["last"] is not None:
-                final = final[final["frame_id"] > led["last"][0]]
-            alert = advance_ledger(led, final)
-            if alert is not None:
-                out.append(alert)
-        led["pending"] = rest if len(rest) else None
-    if led["pending"] is not None:
-        state.setTimeoutTimestamp(max(watermark, int(led["pending"]["_ts_ms"].max())) + 1)
-    state.update((pickle.dumps(led),))
-    if out:
-        yield pd.DataFrame(out, columns=FATIGUE.fieldNames())
-
-
-def fatigue_alerts_stream(stream: DataFrame) -> DataFrame:
-    s = real_rows(stream.withWatermark("ts", LATENESS), "ts").withColumn("_ts_ms", _epoch_ms("ts"))
-    return s.groupBy("match_id", "team", "number").applyInPandasWithState(
-        _player_state, FATIGUE, _PLAYER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+_PASSED = T.StructType([T.StructField("micros", T.LongType())])
+_FIRST_TIRED = T.StructType(FATIGUE.fields[len(PLAYER_KEY):])
+#: Each player's last placed row with its ledger value as ``stamina``, the first alert, and whether the last batch found it.
+_PLAYERS = T.StructType([*[f for f in TRACKING.fields if f.name in (*PLAYER_KEY, "frame_id", "elapsed", "x", "y", "stamina")],
+                         T.StructField("alert", _FIRST_TIRED), T.StructField("new", T.BooleanType())])
+
+
+def follow_players(players: DataFrame, rows: DataFrame) -> DataFrame:
+    """``players`` after ``rows``: raw tracking that no later delivery can change.
+
+    A player's last row goes ahead of the new ones. A ledger starts from the recorded stamina of its first row, so it
+    goes on from the value stored there. Rows up to that frame are late copies and have no effect.
+    """
+    seen = players.select(*PLAYER_KEY, F.col("frame_id").alias("_seen"))
+    new = rows.join(seen, PLAYER_KEY, "left").filter(F.col("_seen").isNull() | (F.col("frame_id") > F.col("_seen"))).drop("_seen")
+    recorded = new.unionByName(players.drop("alert", "new"), allowMissingColumns=True)
+    on_pitch = clean.unique_tracks(recorded).filter(placed(F.col("x"), F.col("y")))
+    ledger = stamina_ledger(on_pitch, keep=("elapsed", "x", "y"), recorded=recorded)
+    tired = F.when(F.col("stamina_ledger") < pitch.TIRED_BELOW, F.struct(*_FIRST_TIRED.fieldNames()))
+    after = ledger.groupBy(*PLAYER_KEY).agg(
+        F.max(F.struct("frame_id", "elapsed", "x", "y", F.col("stamina_ledger").alias("stamina"))).alias("last"), F.min(tired).alias("tired"))
+    alerted = players.filter("alert is not null").select(*PLAYER_KEY, "alert")
+    return after.join(alerted, PLAYER_KEY, "left").select(
+        *PLAYER_KEY, "last.*", F.coalesce("alert", "tired").alias("alert"), (F.col("alert").isNull() & F.col("tired").isNotNull()).alias("new"))
+
+
+def _advance(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Take one batch of the feed: final rows move the players on, the others wait for the next batch.
+
+    A row is final once the feed is an hour past its time. What a batch leaves behind is stored under its number, odd or
+    even, and read by the next one. So a batch that is replayed starts from the same state and writes the same alerts.
+    """
+    spark = batch.sparkSession
+    before, after = (f"{out_dir}/state/{'odd' if i % 2 else 'even'}" for i in (batch_id - 1, batch_id))
+
+    def stored(name: str, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{before}/{name}") if batch_id else spark.createDataFrame([], schema)
+
+    passed = stored("passed", _PASSED).agg(F.max("micros")).first()[0] or 0
+    newest = batch.agg(F.unix_micros(F.max("ts") - F.expr(f"interval {LATENESS}"))).first()[0] or 0
+    time, final = F.unix_micros("ts"), max(passed, newest)
+    rows = stored("waiting", TRACKING).unionByName(real_rows(batch, "ts").filter(time >= passed))
+    players = write_table(follow_players(stored("players", _PLAYERS), rows.filter(time < final)), f"{after}/players")
+    write_table(rows.filter(time >= final), f"{after}/waiting")
+    write_table(spark.range(1).select(F.lit(final).cast("long").alias("micros")), f"{after}/passed")
+    _write_batch(players.filter("new").select(*PLAYER_KEY, "alert.*"), f"{out_dir}/alerts", batch_id)
 
 
 def run_fatigue_alerts(spark: SparkSession, source: str, out_dir: str, close: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``source`` and append each player's first alert to ``out_dir``/alerts; players and waiting rows are kept beside it."""
     stream = open_feed(spark, source, TRACKING, f"{out_dir}/end_of_feed", max_files_per_trigger)
-    alerts = fatigue_alerts_stream(stream)
 
     def start():
-        return (alerts.writeStream.foreachBatch(lambda b, i: _write_batch(b, f"{out_dir}/alerts", i))
+        return (stream.writeStream.foreachBatch(lambda b, i: _advance(b, i, out_dir))
                 .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
 
-    run_to_end(spark, start, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"], close)
+    run_available(spark, start)
+    if close:  # the batch that brings the end of the feed also judges the rows that waited for it
+        close_feed(spark, TRACKING, f"{out_dir}/end_of_feed", ["ts", "received_ts"])
+        run_available(spark, start)
     return read_batches(spark, f"{out_dir}/alerts", FATIGUE)
 
 
