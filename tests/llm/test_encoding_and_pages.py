@@ -74,6 +74,18 @@ def test_passages_on_few_pages_of_a_busy_host_are_found(spark):
     assert {r.page_id: r.text for r in got.collect()} == {i: f"{i} own text" for i in range(40)}
 
 
+@pytest.mark.parametrize("pages_per_group", [5, 2_000])
+def test_a_line_of_nearly_all_articles_is_no_part_of_them(spark, pages_per_group):
+    own = "Report %d tells at some length how the match went, who scored, and what both coaches said after it"
+    letter, quote = "Subscribe to our weekly letter and never miss a match report", "He said that it was the best match of his life"
+    texts = {i: [own % i, quote if i % 3 else "No quote", letter if i else "Bye"] for i in range(30)}
+    texts |= {100 + i: [own % 7, letter, f"Version {i}"] for i in range(12)}  # on their own host
+    rows = [(i, f"http://{i // 100}/{i}", f"<article><p>{'<p>'.join(lines)}</article>") for i, lines in texts.items()]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), pages_per_group=pages_per_group)
+    assert {r.page_id: r.text for r in got.collect()} == {
+        i: "\n".join(x for x in lines if i >= 100 or x != letter) for i, lines in texts.items()}
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="content has-sidebar"><article><p>Own text</p></article><div class="sidebar">x</div></div>', "Own text"),
     ('<form runat="server"><div class="site-header">x</div><main>Own text</main><form>search</form></form>', "Own text"),
