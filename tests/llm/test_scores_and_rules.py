@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from touchline.llm import language_model, licenses, quality
@@ -40,6 +41,22 @@ def test_every_word_has_its_own_count(spark):
     assert [r.score for r in got] == pytest.approx([math.log(language_model.BACKOFF / 30_000)] * 30, rel=1e-6)
 
 
+def test_scores_do_not_depend_on_how_documents_are_dealt(documents, monkeypatch):
+    whole = sorted(tuple(r) for r in language_model.score_documents(documents).collect())
+    monkeypatch.setattr(language_model, "BYTES_PER_CHUNK", 500)
+    monkeypatch.setattr(language_model, "BYTES_PER_BUCKET", 700)
+    dealt = sorted(tuple(r) for r in language_model.score_documents(documents).collect())
+    assert [r[:2] for r in dealt] == [r[:2] for r in whole]
+    assert [r[2] for r in dealt if r[1]] == pytest.approx([r[2] for r in whole if r[1]])
+
+
+def test_a_chunk_sends_each_word_and_pair_once():
+    keys, counts = language_model.key_counts(pa.array(["a b a b", None, "a b", "b"]))
+    assert counts[0] == 7  # of all words
+    assert sorted(counts[1:]) == [1, 3, 3, 4]  # b a, a b, a and b
+    assert len(set(keys.tolist())) == 5
+
+
 def test_quality_measurements_match_a_direct_count(documents):
     judged = quality.quality_rules(documents, quality.ratio_table(documents, documents.select("doc_id").limit(5)))
     for r in judged.collect():
