@@ -44,3 +44,8 @@ def test_tracking_is_shuffled_once_for_frame_work(spark, sf0001):
 def test_ledger_runs_down_sorted_rows_without_a_call_per_player(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_distances_and_owners_do_not_carry_every_row_along(spark, sf0001):
+    assert "Join" not in _plan(tracking_jobs.distance_covered(spark, sf0001))
+    assert "collect_list" not in _plan(tracking_jobs.ball_owner(spark, sf0001))

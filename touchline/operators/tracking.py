@@ -58,14 +58,11 @@ SITUATION_COLS = ("stamina", "distance_goal", "nearby_defenders", "passing_accur
 def ball_owners(unique_rows: DataFrame, lineups: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Per frame: owner (smallest roster_order, then team, then number among has_ball rows) or loose; changed flag."""
     rows = fr.with_roster_order(unique_rows, lineups)
-    frame_rows = fr.frames(rows)
-    holders = F.filter(F.col("players"), lambda o: F.coalesce(o["has_ball"], F.lit(False)))
-    keyed = F.transform(holders, lambda o: F.struct(
-        o["roster_order"].isNull().alias("no_order"), F.coalesce(o["roster_order"], F.lit(2147483647)).alias("order"),
-        o["team"].alias("team"), o["number"].alias("number")))
-    owner = F.array_min(keyed)
-    owned = frame_rows.select(*clean.FRAME_KEY, owner["team"].alias("owner_team"),
-                              owner["number"].alias("owner_number"), owner.isNull().alias("loose"))
+    holder = F.when(F.col("has_ball"), F.struct(F.col("roster_order").isNull().alias("no_order"), "roster_order", "team", "number"))
+    # Only one holder of each frame is kept, already before the shuffle; the other players are not gathered.
+    owner = F.col("owner")
+    owned = rows.groupBy(*clean.FRAME_KEY).agg(F.min(holder).alias("owner")).select(
+        *clean.FRAME_KEY, owner["team"].alias("owner_team"), owner["number"].alias("owner_number"), owner.isNull().alias("loose"))
     with_prev = with_previous(owned, ["match_id"], "frame_id", ["owner_team", "owner_number", "loose"],
                               chunk_size=chunk_size)
     prev = F.col("prev")
@@ -76,12 +73,28 @@ def ball_owners(unique_rows: DataFrame, lineups: DataFrame, chunk_size: int = DE
 
 
 def distance_covered(placed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Per player: placed rows and the summed distance between consecutive placed rows by frame_id."""
-    rows = placed.select(*clean.PLAYER_KEY, "frame_id", "x", "y")
-    with_prev = with_previous(rows, clean.PLAYER_KEY, "frame_id", ["x", "y"], chunk_size=chunk_size)
-    step = F.when(F.col("prev").isNotNull(),
-                  F.sqrt((F.col("x") - F.col("prev.x")) ** 2 + (F.col("y") - F.col("prev.y")) ** 2)).otherwise(0.0)
-    return with_prev.groupBy(*clean.PLAYER_KEY).agg(F.count(F.lit(1)).alias("rows"), F.sum(step).alias("distance"))
+    """Per player: placed rows and the summed distance between consecutive placed rows by frame_id.
+
+    Each chunk of a track is summed by itself. Only its first and last place are kept, for the steps between chunks.
+    """
+    if clean.TRACK_CHUNK not in placed.columns or chunk_size != DEFAULT_CHUNK:
+        placed = placed.withColumn(clean.TRACK_CHUNK, chunk_of(F.col("frame_id"), chunk_size))
+    track, key = clean.PLAYER_KEY, [*clean.PLAYER_KEY, clean.TRACK_CHUNK]
+    x, y = F.col("x"), F.col("y")
+
+    def step(from_x: Column, from_y: Column, to_x: Column, to_y: Column) -> Column:
+        return F.coalesce(F.sqrt((to_x - from_x) ** 2 + (to_y - from_y) ** 2), F.lit(0.0))
+
+    inner, along = Window.partitionBy(*key).orderBy("frame_id"), Window.partitionBy(*track).orderBy(clean.TRACK_CHUNK)
+    rows = placed.select(*key, "frame_id", "x", "y").withColumns({
+        "_x": F.lag("x").over(inner), "_y": F.lag("y").over(inner), "_last": F.lead("frame_id").over(inner).isNull()})
+    first, last = F.col("_x").isNull(), F.col("_last")
+    chunks = rows.groupBy(*key).agg(
+        F.count("*").alias("rows"), F.sum(step(F.col("_x"), F.col("_y"), x, y)).alias("distance"),
+        *[F.max(F.when(end, c)).alias(name) for end, c, name in ((first, x, "x0"), (first, y, "y0"), (last, x, "x1"), (last, y, "y1"))])
+    between = step(F.lag("x1").over(along), F.lag("y1").over(along), F.col("x0"), F.col("y0"))
+    return chunks.withColumn("between", between).groupBy(*track).agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("distance") + F.col("between")).alias("distance"))
 
 
 # ---- running stamina -------------------------------------------------------------------------------
